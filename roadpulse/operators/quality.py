@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import unicodedata
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from roadpulse.schema import DATE, DETAIL, LOCATION, MUNICIPALITY, SUBSTANCE, TIME, TYPE, X, Y
 
@@ -84,3 +89,43 @@ FILTER_OPTIONS_SQL = (
     )
     + ") ORDER BY column_name, value"
 )
+
+
+# ---------------------------------------------------------------- dirty municipality names
+
+
+def _normal_form(values: pd.Series) -> pd.Series:
+    """Outer white space removed, Unicode NFC, lower case."""
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip()).lower())
+
+
+normal_name = pandas_udf(_normal_form, StringType())
+
+
+def municipality_name_variants(stored: DataFrame, features: DataFrame) -> DataFrame:
+    """Municipality spellings that differ only by outer blanks, case or Unicode form.
+
+    Values from both the stored table and the landed features are counted
+    per exact spelling first (a partial-then-final aggregation), so the
+    Unicode normalisation, which Spark has no built-in for, runs in an
+    Arrow-batched pandas function over distinct spellings only.
+    """
+    values = stored.select(MUNICIPALITY).unionByName(
+        features.select(F.col("properties.municipality").alias(MUNICIPALITY))
+    )
+    spellings = values.where(F.col(MUNICIPALITY).isNotNull()).groupBy(MUNICIPALITY).agg(F.count(F.lit(1)).alias("rows"))
+    named = spellings.withColumn("normal_name", normal_name(F.col(MUNICIPALITY)))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("normal_name"))
+    return (
+        named.withColumn("_variants", shared)
+        .where(F.col("_variants") >= 2)
+        .select("normal_name", F.col(MUNICIPALITY).alias("variant"), "rows")
+    )
+
+
+MUNICIPALITY_NAME_VARIANTS_SQL = (
+    "WITH v AS (SELECT municipality AS v FROM event_snapshot UNION ALL SELECT properties.municipality FROM feed_features), "
+    "s AS (SELECT v, count(*) AS n, lower(nfc_normalize(trim(v))) AS nn FROM v WHERE v IS NOT NULL GROUP BY v) "
+    "SELECT nn AS normal_name, v AS variant, CAST(n AS BIGINT) AS rows FROM s "
+    "WHERE nn IN (SELECT nn FROM s GROUP BY nn HAVING count(*) >= 2)"
+)
