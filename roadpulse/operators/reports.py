@@ -375,3 +375,12 @@ def lookback_filter(ev: DataFrame, as_of: str, days: int = 5) -> DataFrame:
 LOOKBACK_FILTER_SQL = (
     "SELECT * FROM event_snapshot WHERE occurrence_date >= TIMESTAMPTZ '2023-11-25 00:00:00+00'"
 )
+
+
+def shares_from_counts(counts: DataFrame, by: str, count_name: str = "event_count") -> DataFrame:
+    """Exact shares over already-counted groups (NULL groups left out), largest first."""
+    rows = counts.where(F.col(by).isNotNull() & (F.col(count_name) > 0))
+    total = F.sum(count_name).over(Window.partitionBy())
+    return rows.select(by, count_name, exact_percentage(F.col(count_name), total).alias("percentage")).orderBy(
+        F.desc(count_name), F.asc(by)
+    )
