@@ -42,10 +42,13 @@ def legacy_events(df: DataFrame) -> DataFrame:
     Accepts the export with display headers or with snake-case names. Rows
     without a key are dropped; of several rows per key the one with the
     largest row number (read as an integer) wins whole. The date text is
-    parsed like the feed's; empty text is NULL; x, y and time are NULL.
+    parsed like the feed's; empty text is NULL; x, y and time are NULL, as
+    is any canonical column the export lacks.
     """
     row_number = _row_number_column(df)
     renamed = df.withColumnsRenamed(LEGACY_HEADER_RENAMES)
+    missing = [c for c in [DATE, *TEXT_COLUMNS] if c not in renamed.columns]
+    renamed = renamed.withColumns({c: F.lit(None).cast("string") for c in missing})
     keyed = renamed.where(F.col(KEY).isNotNull() & (F.col(KEY) != F.lit("")))
     ordered = F.struct(F.col(row_number).try_cast("bigint").alias("_n"), *[F.col(c) for c in [DATE, *TEXT_COLUMNS]])
     latest = keyed.groupBy(KEY).agg(F.max(ordered).alias("_v"))
