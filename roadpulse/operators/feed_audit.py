@@ -466,8 +466,8 @@ COORDINATE_SOURCE_MIX_SQL = (
 QUARANTINE_REASONS = ["no_properties", "no_key", "bad_date", "bad_time", "no_coordinates", "out_of_range"]
 
 
-def quarantine_reasons() -> Column:
-    """Array of the rules a feature fails, empty for a valid feature."""
+def quarantine_rules() -> list[tuple[str, Column]]:
+    """Each validation rule as (reason code, Column true when the feature fails it)."""
     date_text, time_text = prop(DATE), prop(TIME)
     xy = coordinate_pair()
     x, y = xy.getField("x"), xy.getField("y")
@@ -479,19 +479,27 @@ def quarantine_reasons() -> Column:
         ("no_coordinates", x.isNull() | y.isNull()),
         ("out_of_range", (x < -180) | (x > 180) | (y < -90) | (y > 90)),
     ]
-    return F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda r: r.isNotNull()
-    )
+    return [(name, F.coalesce(cond, F.lit(False))) for name, cond in rules]
 
 
 def feature_quarantine(features: DataFrame) -> DataFrame:
-    """One row per (feature, failed rule) with a reason code; valid features give none."""
-    return features.select(*ARRIVAL, key_text().alias(KEY), F.explode(quarantine_reasons()).alias("reason"))
+    """One row per (feature, failed rule) with a reason code; valid features give none.
+
+    The rule flags are computed in one projection (whole-stage codegen,
+    shared sub-expressions), then unpivoted with ``explode`` and filtered.
+    """
+    flags = features.select(*ARRIVAL, key_text().alias(KEY), *[cond.alias(name) for name, cond in quarantine_rules()])
+    checks = F.array(*[F.struct(F.lit(name).alias("reason"), F.col(name).alias("failed")) for name in QUARANTINE_REASONS])
+    return (
+        flags.select(*ARRIVAL, KEY, F.explode(checks).alias("c"))
+        .where(F.col("c.failed"))
+        .select(*ARRIVAL, KEY, F.col("c.reason").alias("reason"))
+    )
 
 
 def passing_features(features: DataFrame) -> DataFrame:
     """Features that fail no quarantine rule."""
-    return features.where(F.size(quarantine_reasons()) == 0)
+    return features.where(~reduce(lambda a, b: a | b, [cond for _, cond in quarantine_rules()]))
 
 
 FEATURE_QUARANTINE_SQL = (

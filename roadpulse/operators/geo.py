@@ -191,10 +191,6 @@ def approx_heavy_cells(points: DataFrame, share: float = 0.002, cell_deg: float
 # ---------------------------------------------------------------- near-duplicate reports
 
 
-def _shift_from(column: str):
-    return lambda d: F.col(column) + d
-
-
 def near_duplicate_events(
     ev: DataFrame, max_seconds: int = 600, max_metres: float = 50.0
 ) -> DataFrame:
@@ -229,10 +225,10 @@ def near_duplicate_events(
         F.col(KEY).alias("key_b"), F.col(TYPE).alias("type_b"), F.col(DATE).alias("date_b"),
         F.col(X).alias("x_b"), F.col(Y).alias("y_b"), *[F.col(k).alias(f"{k}_b") for k in coords],
     )
-    near_side = {k: F.array(F.lit(0), F.when(F.col(f"_{k}") - F.col(k) < 0.5, -1).otherwise(1)) for k in coords}
     probes = cells
     for k in coords:
-        probes = probes.withColumn(f"{k}_p", F.explode(F.transform(near_side[k], _shift_from(k))))
+        nearer = F.col(k) + F.when(F.col(f"_{k}") - F.col(k) < 0.5, -1).otherwise(1)
+        probes = probes.withColumn(f"{k}_p", F.explode(F.array(F.col(k), nearer)))
     joined = probes.join(
         targets,
         (F.col(TYPE) == F.col("type_b"))

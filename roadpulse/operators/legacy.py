@@ -81,21 +81,21 @@ def legacy_snapshot_diff(legacy: DataFrame, stored: DataFrame) -> DataFrame:
     pairs = legacy.select(KEY, F.struct(*COMPARED_COLUMNS).alias("l")).join(
         stored.select(KEY, F.struct(*COMPARED_COLUMNS).alias("s")), KEY
     )
-    diffs = F.array(
+    fields = F.array(
         *[
-            F.when(
-                ~F.col(f"l.{c}").eqNullSafe(F.col(f"s.{c}")),
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    _as_text(F.col(f"l.{c}"), c).alias("legacy_value"),
-                    _as_text(F.col(f"s.{c}"), c).alias("stored_value"),
-                ),
+            F.struct(
+                F.lit(c).alias("column_name"),
+                _as_text(F.col(f"l.{c}"), c).alias("legacy_value"),
+                _as_text(F.col(f"s.{c}"), c).alias("stored_value"),
+                (~F.col(f"l.{c}").eqNullSafe(F.col(f"s.{c}"))).alias("differs"),
             )
             for c in COMPARED_COLUMNS
         ]
     )
-    return pairs.select(KEY, F.explode(F.filter(diffs, lambda d: d.isNotNull())).alias("d")).select(
-        KEY, "d.column_name", "d.legacy_value", "d.stored_value"
+    return (
+        pairs.select(KEY, F.explode(fields).alias("d"))
+        .where(F.col("d.differs"))
+        .select(KEY, "d.column_name", "d.legacy_value", "d.stored_value")
     )
 
 
