@@ -35,6 +35,8 @@ from roadpulse.operators.normalize import (
     keyed,
     occurrence_instant,
     prop,
+    with_coordinates,
+    COORDINATES,
 )
 from roadpulse.schema import DATE, KEY, MUNICIPALITY, TIME, VALUE_COLUMNS
 
@@ -433,7 +435,9 @@ REPORT_DELAY_BY_MUNICIPALITY_SQL = (
 
 def coordinate_source_mix(features: DataFrame) -> DataFrame:
     """Where features' coordinates come from, or why there are none."""
-    return features.groupBy(coordinate_source().alias("source")).agg(F.count(F.lit(1)).alias("features"))
+    return with_coordinates(features).groupBy(coordinate_source().alias("source")).agg(
+        F.count(F.lit(1)).alias("features")
+    )
 
 
 def date_text_profile(features: DataFrame) -> DataFrame:
@@ -488,7 +492,9 @@ def feature_quarantine(features: DataFrame) -> DataFrame:
     The rule flags are computed in one projection (whole-stage codegen,
     shared sub-expressions), then unpivoted with ``explode`` and filtered.
     """
-    flags = features.select(*ARRIVAL, key_text().alias(KEY), *[cond.alias(name) for name, cond in quarantine_rules()])
+    flags = with_coordinates(features).select(
+        *ARRIVAL, key_text().alias(KEY), *[cond.alias(name) for name, cond in quarantine_rules()]
+    )
     checks = F.array(*[F.struct(F.lit(name).alias("reason"), F.col(name).alias("failed")) for name in QUARANTINE_REASONS])
     return (
         flags.select(*ARRIVAL, KEY, F.explode(checks).alias("c"))
@@ -499,7 +505,8 @@ def feature_quarantine(features: DataFrame) -> DataFrame:
 
 def passing_features(features: DataFrame) -> DataFrame:
     """Features that fail no quarantine rule."""
-    return features.where(~reduce(lambda a, b: a | b, [cond for _, cond in quarantine_rules()]))
+    failed = reduce(lambda a, b: a | b, [cond for _, cond in quarantine_rules()])
+    return with_coordinates(features).where(~failed).drop(COORDINATES)
 
 
 FEATURE_QUARANTINE_SQL = (

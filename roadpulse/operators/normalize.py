@@ -4,8 +4,9 @@ Input is one row per landed feature with ``source_file``, ``feature_pos``,
 ``properties`` (a struct of text fields, possibly NULL) and ``geometry``
 (``type`` and raw JSON ``coordinates`` text, possibly NULL), as produced by
 ``roadpulse.sources.geojson.read_landed`` or stored in ``feed_features``.
-Everything here is a narrow projection or filter: no shuffle, whole-stage
-codegen, no Python.
+Everything here is a narrow projection or filter: no shuffle and no Python.
+The coordinates' JSON text is parsed once per feature (``with_coordinates``)
+and every coordinate rule reads that parsed column.
 """
 
 from __future__ import annotations
@@ -90,9 +91,23 @@ def normalize_time(features: DataFrame) -> DataFrame:
     return features.select(*ARRIVAL, prop(TIME).alias("time_text"), clock_time(prop(TIME)).alias(TIME))
 
 
+COORDINATES = "_coordinates"
+
+
+def with_coordinates(features: DataFrame) -> DataFrame:
+    """Add the geometry's coordinates parsed once as ``array<double>`` (NULL unless a flat array).
+
+    Every coordinate rule reads this column, so the JSON text of a feature is
+    parsed a single time however many rules use it.
+    """
+    if COORDINATES in features.columns:
+        return features
+    return features.withColumn(COORDINATES, F.from_json(F.col("geometry.coordinates"), "array<double>"))
+
+
 def geometry_numbers() -> Column:
-    """Coordinates of the geometry as ``array<double>``; NULL unless a flat array."""
-    return F.from_json(F.col("geometry.coordinates"), "array<double>")
+    """The parsed coordinates added by ``with_coordinates``."""
+    return F.col(COORDINATES)
 
 
 def has_property_pair() -> Column:
@@ -129,11 +144,11 @@ def coordinate_source() -> Column:
 
 def resolve_coordinates(features: DataFrame) -> DataFrame:
     """Longitude and latitude of every feature, or two NULLs."""
-    return features.select(*ARRIVAL, coordinate_pair().alias("_xy")).select(*ARRIVAL, "_xy.x", "_xy.y")
+    return with_coordinates(features).select(*ARRIVAL, coordinate_pair().alias("_xy")).select(*ARRIVAL, "_xy.x", "_xy.y")
 
 
 def canonical_columns() -> list[Column]:
-    """The ten canonical event columns computed from a feature row."""
+    """The ten canonical event columns computed from a feature row (after ``with_coordinates``)."""
     xy = coordinate_pair()
     return [
         key_text().alias(KEY),
@@ -151,7 +166,7 @@ def canonical_columns() -> list[Column]:
 
 def canonical_features(features: DataFrame) -> DataFrame:
     """Keyed features as canonical event rows, with their arrival position."""
-    return keyed(features).select(*ARRIVAL, *canonical_columns())
+    return with_coordinates(keyed(features)).select(*ARRIVAL, *canonical_columns())
 
 
 def to_events(canonical: DataFrame) -> DataFrame:
