@@ -130,3 +130,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_group_counts_sum_to_rows(spark, sf001):
     ev = jobs.accidents_by_type(spark, sf001)
     assert ev.agg(F.sum("num_accidents")).collect()[0][0] == jobs.total_events(spark, sf001).collect()[0][0]
+
+
+def test_lookback_cutoff_reaches_the_parquet_scan(spark, sf001):
+    plan = jobs.lookback_filter(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(occurrence_date,2023-11-25 00:00:00.0)" in plan.replace("'", "")
