@@ -21,12 +21,14 @@ CSV_OPTIONS = {
 }
 
 
-def legacy_csv_scan(spark: SparkSession, path: str) -> DataFrame:
+def legacy_csv_scan(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """The historic CSV export with its display headers, every column as text.
 
     No schema is inferred: columns are selected by header name downstream.
+    ``null_value`` is the export's marker for a missing value; with the
+    default, an empty field reads as NULL.
     """
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("nullValue", null_value).csv(path)
 
 
 def csv_export(df: DataFrame, path: str) -> None:
