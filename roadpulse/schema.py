@@ -75,27 +75,41 @@ FEED_PROPERTY_FIELDS = [
     "EditDate",
 ]
 
+# The property fields the canonical event columns are made from.
+CANONICAL_PROPERTY_FIELDS = [FEED_FIELD_FOR_COLUMN[c] for c in EVENT_COLUMNS]
+
 PROPERTIES_TYPE = StructType([StructField(f, StringType(), True) for f in FEED_PROPERTY_FIELDS])
 GEOMETRY_TYPE = StructType(
     [StructField("type", StringType(), True), StructField("coordinates", StringType(), True)]
 )
 
-# Reader schema of one landed GeoJSON response. Every scalar is read as text
-# and ``coordinates`` as raw JSON text, so loose input never fails a cast.
-FEATURE_TYPE = StructType(
-    [
-        StructField("type", StringType(), True),
-        StructField("id", StringType(), True),
-        StructField("properties", PROPERTIES_TYPE, True),
-        StructField("geometry", GEOMETRY_TYPE, True),
-    ]
-)
-GEOJSON_SCHEMA = StructType(
-    [
-        StructField("type", StringType(), True),
-        StructField("features", ArrayType(FEATURE_TYPE, True), True),
-    ]
-)
+
+def geojson_schema(property_fields: list[str] = FEED_PROPERTY_FIELDS) -> StructType:
+    """Reader schema of one landed GeoJSON response with the given property fields.
+
+    Every scalar is read as text and ``coordinates`` as raw JSON text, so
+    loose input never fails a cast. Fields left out are skipped by the
+    parser without being converted, which is most of the parsing cost.
+    """
+    feature = StructType(
+        [
+            StructField("type", StringType(), True),
+            StructField("id", StringType(), True),
+            StructField("properties", StructType([StructField(f, StringType(), True) for f in property_fields]), True),
+            StructField("geometry", GEOMETRY_TYPE, True),
+        ]
+    )
+    return StructType(
+        [
+            StructField("type", StringType(), True),
+            StructField("features", ArrayType(feature, True), True),
+        ]
+    )
+
+
+GEOJSON_SCHEMA = geojson_schema()
+# The narrower schema ingestion reads with: only the fields the events table uses.
+INGEST_GEOJSON_SCHEMA = geojson_schema(CANONICAL_PROPERTY_FIELDS)
 
 # Display headers of the historic CSV export and their canonical names.
 LEGACY_HEADER_RENAMES = {

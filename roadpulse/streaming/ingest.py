@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from roadpulse.functions.time import utc_date
 from roadpulse.operators.merge import latest_per_key, merge_by_key
 from roadpulse.operators.normalize import canonical_features
-from roadpulse.schema import DATE, EVENT_COLUMNS, GEOJSON_SCHEMA, KEY, MUNICIPALITY
+from roadpulse.schema import DATE, EVENT_COLUMNS, GEOJSON_SCHEMA, INGEST_GEOJSON_SCHEMA, KEY, MUNICIPALITY
 from roadpulse.sources.geojson import GEOJSON_OPTIONS, explode_features
 from roadpulse.sources.table_store import NO_TAG, Version, VersionedTable
 
@@ -102,9 +102,14 @@ def municipality_counts_maintained(path: str) -> MaintainedCount:
     return MaintainedCount(MUNICIPALITY, lambda: F.col(MUNICIPALITY), StringType(), path)
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    max_files_per_trigger: int | None = None,
+    schema: StructType = GEOJSON_SCHEMA,
+) -> DataFrame:
     """Landed GeoJSON files under ``landing_dir`` as a stream of documents."""
-    reader = spark.readStream.schema(GEOJSON_SCHEMA).options(**GEOJSON_OPTIONS)
+    reader = spark.readStream.schema(schema).options(**GEOJSON_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.json(landing_dir).select(F.col("_metadata.file_path").alias("file_path"), "type", "features")
@@ -175,7 +180,7 @@ def start_feed_stream(
         upsert_batch(documents.sparkSession, documents, base, table_path, batch_id, maintained)
 
     writer = (
-        landed_stream(spark, landing_dir, max_files_per_trigger)
+        landed_stream(spark, landing_dir, max_files_per_trigger, INGEST_GEOJSON_SCHEMA)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_path)
     )
