@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import mercator_cell, square_cell
 from roadpulse.schema import DATE, KEY, MUNICIPALITY, TYPE, X, Y
+from roadpulse.sources.workspace import checkpoint_dir
 
 HEAT_CELL_DEG = 1 / 64
 
@@ -94,6 +95,7 @@ def hotspot_regions(
     is checkpointed to the session's checkpoint folder so the lineage stays
     short however many rounds a long region needs.
     """
+    checkpoint_dir(points.sparkSession)
     dense = heatmap_grid(points, cell_deg).where(F.col("event_count") >= min_events)
     labels = dense.select("cell_x", "cell_y", F.struct(F.col("cell_x").alias("a"), F.col("cell_y").alias("b")).alias("label"))
     labels = labels.checkpoint()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import geo
 from roadpulse.sources.tables import events
-from roadpulse.sources.workspace import checkpoint_dir
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +29,6 @@ def marker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    checkpoint_dir(spark)
     return geo.hotspot_regions(events(spark, tables_dir), min_events=25)
 
 
