@@ -356,9 +356,13 @@ BROWSE_EVENTS_SQL = (
 )
 
 
-def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` rows of a table for a quick look; not a random sample."""
-    return df.limit(n)
+def preview_rows(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """``n`` rows of a table for a quick look; not a random sample.
+
+    Without ``order_by`` any ``n`` rows are returned (the cheapest plan: a
+    local limit per partition); with it, the first ``n`` in that order.
+    """
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
 def lookback_filter(ev: DataFrame, as_of: str, days: int = 5) -> DataFrame:

@@ -218,3 +218,24 @@ def test_suites_write_every_output(spark, sf0001, scratch_dir):
     assert len(summary) == len(suites.analysis_reports(events(spark, sf0001)))
     board = {r.output: r.rows for r in suites.dashboard_refresh(spark, sf0001, f"{scratch_dir}/board").collect()}
     assert board["row_browser"] == min(1000, events(spark, sf0001).count()) and board["map_center"] == 1
+
+
+def test_events_view_follows_the_latest_version(spark, scratch_dir):
+    from roadpulse.sources.table_store import register_events_view
+
+    path = f"{scratch_dir}/t"
+    table = VersionedTable(spark, path)
+    table.write(spark.createDataFrame([("K1",) + (None,) * 9], EVENT_SCHEMA))
+    register_events_view(spark, path)
+    assert spark.sql("SELECT count(*) FROM road_safety_events").first()[0] == 1
+    table.write(spark.createDataFrame([("K1",) + (None,) * 9, ("K2",) + (None,) * 9], EVENT_SCHEMA))
+    register_events_view(spark, path)
+    assert spark.sql("SELECT count(*) FROM road_safety_events").first()[0] == 2
+
+
+def test_ordered_preview_takes_the_first_rows(spark, sf001):
+    from roadpulse.operators.reports import preview_rows
+
+    ev = events(spark, sf001)
+    got = [r.unique_identifier for r in preview_rows(ev, 5, order_by=["unique_identifier"]).collect()]
+    assert got == sorted(r.unique_identifier for r in ev.select("unique_identifier").collect())[:5]
