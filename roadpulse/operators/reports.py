@@ -31,6 +31,38 @@ from roadpulse.schema import (
 )
 
 
+EVENTS_COUNTED = "_events"
+
+
+def n_events(df: DataFrame) -> Column:
+    """Number of events in a group: rows of the events table, or the summed
+    counts of a pre-aggregated table (``count_cube``)."""
+    if EVENTS_COUNTED in df.columns:
+        return F.coalesce(F.sum(EVENTS_COUNTED), F.lit(0)).cast("long")
+    return F.count(F.lit(1))
+
+
+def count_cube(ev: DataFrame) -> DataFrame:
+    """Events counted per municipality, type, substance, location, UTC day and hour.
+
+    The day is kept as an instant at midnight UTC in ``occurrence_date`` and
+    the hour as ``HH:00:00`` text in ``time_est``, so every count-based
+    report below runs unchanged on this table: one scan and one shuffle of
+    the events serve all of them, and each report then shuffles only cube
+    rows. Reports needing other columns or exact instants read the events.
+    """
+    day = F.timestamp_seconds(F.floor(F.unix_seconds(F.col(DATE)) / F.lit(86400)) * F.lit(86400))
+    hour = hour_of_time(F.col(TIME))
+    return ev.groupBy(
+        MUNICIPALITY,
+        TYPE,
+        SUBSTANCE,
+        LOCATION,
+        day.alias(DATE),
+        F.when(hour.isNotNull(), F.format_string("%02d:00:00", hour)).alias(TIME),
+    ).agg(F.count(F.lit(1)).alias(EVENTS_COUNTED))
+
+
 def breakdown(
     ev: DataFrame,
     by: str,
@@ -47,7 +79,7 @@ def breakdown(
     the sum of the output's counts, rounded exactly (``exact_percentage``).
     """
     rows = ev if keep_nulls else ev.where(F.col(by).isNotNull())
-    grouped = rows.groupBy(by).agg(F.count(F.lit(1)).alias(count_name))
+    grouped = rows.groupBy(by).agg(n_events(rows).alias(count_name))
     if share:
         total = F.sum(count_name).over(Window.partitionBy())
         grouped = grouped.withColumn("percentage", exact_percentage(F.col(count_name), total))
@@ -112,7 +144,7 @@ def type_counts(ev: DataFrame) -> DataFrame:
 def substance_counts(ev: DataFrame) -> DataFrame:
     """Events per non-null drug or alcohol category."""
     return ev.where(F.col(SUBSTANCE).isNotNull()).groupBy(SUBSTANCE).agg(
-        F.count(F.lit(1)).alias("event_count")
+        n_events(ev).alias("event_count")
     )
 
 
@@ -142,7 +174,7 @@ SUBSTANCE_COUNTS_SQL = (
 
 def total_events(ev: DataFrame) -> DataFrame:
     """Number of stored events; 0 for an empty table."""
-    return ev.agg(F.count(F.lit(1)).alias("total_events"))
+    return ev.agg(n_events(ev).alias("total_events"))
 
 
 TOTAL_EVENTS_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_events FROM event_snapshot"
@@ -174,7 +206,7 @@ MUNICIPALITY_COUNT_SQL = "SELECT CAST(count(DISTINCT municipality) AS BIGINT) AS
 def overview_metrics(ev: DataFrame) -> DataFrame:
     """The dashboard's headline figures in one aggregation over one scan."""
     return ev.agg(
-        F.count(F.lit(1)).alias("total"),
+        n_events(ev).alias("total"),
         F.min(DATE).alias("_min"),
         F.max(DATE).alias("_max"),
         F.count_distinct(MUNICIPALITY).alias("municipalities"),
@@ -202,7 +234,7 @@ def daily_counts(ev: DataFrame) -> DataFrame:
     return (
         ev.where(F.col(DATE).isNotNull())
         .groupBy(utc_date(F.col(DATE)).alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(n_events(ev).alias("event_count"))
         .orderBy(F.desc("event_date"))
     )
 
@@ -224,7 +256,7 @@ def hourly_counts(ev: DataFrame) -> DataFrame:
     return (
         ev.where(hour.isNotNull())
         .groupBy(hour.alias("hour_of_day"))
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(n_events(ev).alias("event_count"))
         .orderBy("hour_of_day")
     )
 
@@ -243,7 +275,7 @@ def weekday_counts(ev: DataFrame) -> DataFrame:
             utc_day_of_week(F.col(DATE)).alias("day_of_week"),
             weekday_name(F.col(DATE)).alias("day_name"),
         )
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(n_events(ev).alias("event_count"))
         .orderBy("day_of_week")
     )
 
@@ -262,7 +294,7 @@ def weekday_counts_padded(ev: DataFrame) -> DataFrame:
             F.rpad(weekday_name(F.col(DATE)), 9, " ").alias("day_name"),
             utc_day_of_week(F.col(DATE)).alias("dow"),
         )
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(n_events(ev).alias("event_count"))
         .orderBy(F.asc_nulls_last("dow"))
     )
 
@@ -280,7 +312,7 @@ def hour_weekday_matrix(ev: DataFrame) -> DataFrame:
     return (
         ev.where(F.col(DATE).isNotNull() & hour.isNotNull())
         .groupBy(utc_day_of_week(F.col(DATE)).alias("dow"), hour.alias("hour_of_day"))
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(n_events(ev).alias("event_count"))
     )
 
 
@@ -299,7 +331,7 @@ def type_by_substance(ev: DataFrame) -> DataFrame:
     return (
         ev.where(F.col(TYPE).isNotNull() & F.col(SUBSTANCE).isNotNull())
         .groupBy(TYPE, SUBSTANCE)
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(n_events(ev).alias("event_count"))
         .orderBy(TYPE, F.desc("event_count"), SUBSTANCE)
     )
 
@@ -316,7 +348,7 @@ def top_municipality_types(ev: DataFrame, n: int = 20) -> DataFrame:
     return (
         ev.where(F.col(MUNICIPALITY).isNotNull() & F.col(TYPE).isNotNull())
         .groupBy(MUNICIPALITY, TYPE)
-        .agg(F.count(F.lit(1)).alias("event_count"))
+        .agg(n_events(ev).alias("event_count"))
         .orderBy(F.desc("event_count"), MUNICIPALITY, TYPE)
         .limit(n)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.time import utc_date
-from roadpulse.operators.reports import daily_counts
+from roadpulse.operators.reports import daily_counts, n_events
 from roadpulse.schema import DATE, MUNICIPALITY
 
 
@@ -21,7 +21,7 @@ def municipality_daily_trend(ev: DataFrame, days: int = 7) -> DataFrame:
     daily = (
         ev.where(F.col(MUNICIPALITY).isNotNull() & F.col(DATE).isNotNull())
         .groupBy(MUNICIPALITY, utc_date(F.col(DATE)).alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(n_events(ev).alias("n"))
     )
     calendar = (
         daily.groupBy(MUNICIPALITY)
@@ -82,7 +82,7 @@ def daily_count_forecast(ev: DataFrame, horizon_days: int = 14, history_weeks: i
     daily = (
         ev.where(F.col(MUNICIPALITY).isNotNull() & F.col(DATE).isNotNull())
         .groupBy(MUNICIPALITY, utc_date(F.col(DATE)).alias("event_date"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(n_events(ev).alias("n"))
     )
     window_days = history_weeks * 7
     history = (

@@ -239,3 +239,23 @@ def test_ordered_preview_takes_the_first_rows(spark, sf001):
     ev = events(spark, sf001)
     got = [r.unique_identifier for r in preview_rows(ev, 5, order_by=["unique_identifier"]).collect()]
     assert got == sorted(r.unique_identifier for r in ev.select("unique_identifier").collect())[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_from_the_count_cube_equal_reports_from_events(spark, folder):
+    from roadpulse.operators.reports import count_cube
+
+    root = os.environ["TEST_DATA_DIR"]
+    if not os.path.isdir(os.path.join(root, folder)):
+        pytest.skip("folder absent")
+    ev = events(spark, os.path.join(root, folder))
+    cube = count_cube(ev).cache()
+    direct = suites.analysis_reports(ev)
+    derived = suites.analysis_reports(ev, cube)
+    for name in direct:
+        same_rows(derived[name], direct[name])
+    board_direct = suites.dashboard_tables(ev)
+    board_derived = suites.dashboard_tables(ev, cube=cube)
+    for name in board_direct:
+        same_rows(board_derived[name], board_direct[name])
+    assert cube.count() < ev.count()
