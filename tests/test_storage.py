@@ -259,3 +259,17 @@ def test_reports_from_the_count_cube_equal_reports_from_events(spark, folder):
     for name in board_direct:
         same_rows(board_derived[name], board_direct[name])
     assert cube.count() < ev.count()
+
+
+def test_table_versions_are_clustered_by_date_inside_each_file(spark, sf001, scratch_dir):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    table = VersionedTable(spark, f"{scratch_dir}/t")
+    version = table.write(events(spark, sf001).repartition(4))
+    files = glob.glob(os.path.join(version.path, "*.parquet"))
+    assert files
+    for f in files:
+        dates = [d for d in pq.read_table(f, columns=["occurrence_date"]).column(0).to_pylist() if d is not None]
+        assert dates == sorted(dates)
