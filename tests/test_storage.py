@@ -138,7 +138,9 @@ def test_stream_replays_and_restarts_without_double_counting(spark, scratch_dir)
                 initial=stored, maintained=[counts])
     _land(scratch_dir, "page_000_00.geojson", {"type": "FeatureCollection", "features": [_feature("A", occ_date="2024-01-03")]})
     start_feed_stream(spark, f"{scratch_dir}/landing", **args).awaitTermination()
+    after_first = VersionedTable(spark, f"{scratch_dir}/events").latest()
     start_feed_stream(spark, f"{scratch_dir}/landing", **args).awaitTermination()
+    assert VersionedTable(spark, f"{scratch_dir}/events").latest() == after_first
     _land(scratch_dir, "page_000_01.geojson", {"type": "FeatureCollection", "features": [_feature("B", occ_date="2024-01-03")]})
     start_feed_stream(spark, f"{scratch_dir}/landing", **args).awaitTermination()
     table = VersionedTable(spark, f"{scratch_dir}/events")
