@@ -105,3 +105,35 @@ def daily_count_forecast(ev: DataFrame, horizon_days: int = 14, history_weeks: i
         .where(F.dayofweek("forecast_date") == F.col("dow"))
         .select(MUNICIPALITY, "forecast_date", "predicted_count", "history_days")
     )
+
+
+def municipality_type_trend(ev: DataFrame, weeks_back: int = 52) -> DataFrame:
+    """Weekly events per municipality and type, against the same week a year earlier.
+
+    Weeks start on Monday (UTC). ``prior_year_count`` is the count of the
+    week ``weeks_back`` weeks before (0 when there were none) and ``change``
+    the difference. Only weeks with events appear. Both sides are
+    aggregates, so the self-join pairs one row per (municipality, type,
+    week) with at most one row.
+    """
+    weekly = (
+        ev.where(F.col(MUNICIPALITY).isNotNull() & F.col("road_safety_occurrence_type").isNotNull() & F.col(DATE).isNotNull())
+        .groupBy(
+            MUNICIPALITY,
+            "road_safety_occurrence_type",
+            F.date_trunc("week", utc_date(F.col(DATE))).cast("date").alias("week_start"),
+        )
+        .agg(n_events(ev).alias("event_count"))
+    )
+    earlier = weekly.select(
+        MUNICIPALITY,
+        "road_safety_occurrence_type",
+        F.date_add("week_start", 7 * weeks_back).alias("week_start"),
+        F.col("event_count").alias("prior_year_count"),
+    )
+    return (
+        weekly.join(earlier, [MUNICIPALITY, "road_safety_occurrence_type", "week_start"], "left")
+        .withColumn("prior_year_count", F.coalesce("prior_year_count", F.lit(0)).cast("long"))
+        .withColumn("change", F.col("event_count") - F.col("prior_year_count"))
+        .select(MUNICIPALITY, "road_safety_occurrence_type", "week_start", "event_count", "prior_year_count", "change")
+    )

@@ -52,6 +52,7 @@ def analysis_reports(ev: DataFrame, cube: DataFrame | None = None) -> dict[str,
         "distinct_values": quality.distinct_values(c),
         "municipality_daily_trend": trends.municipality_daily_trend(c),
         "weekday_anomaly_days": trends.weekday_anomaly_days(c),
+        "municipality_type_trend": trends.municipality_type_trend(c),
     }
 
 

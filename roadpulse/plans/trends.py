@@ -38,3 +38,7 @@ def hotspot_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def substance_involvement_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.substance_involvement_model(events(spark, tables_dir))
+
+
+def municipality_type_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.municipality_type_trend(events(spark, tables_dir))

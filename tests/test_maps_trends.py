@@ -225,3 +225,22 @@ def test_substance_model_is_calibrated_on_the_stored_table(spark, sf001):
         F.avg("involvement_probability").alias("p"), F.avg("known_involvement").alias("rate")
     ).collect()[0]
     assert abs(row.p - row.rate) < 0.01
+
+
+def test_weekly_trend_equals_brute_force(spark, sf001):
+    from collections import Counter
+
+    ev = events(spark, sf001)
+    rows = ev.where("municipality IS NOT NULL AND road_safety_occurrence_type IS NOT NULL AND occurrence_date IS NOT NULL").collect()
+    weekly = Counter()
+    for r in rows:
+        day = r.occurrence_date.date()
+        weekly[(r.municipality, r.road_safety_occurrence_type, day - dt.timedelta(days=day.weekday()))] += 1
+    expected = {
+        (m, t, w): (n, weekly.get((m, t, w - dt.timedelta(weeks=52)), 0))
+        for (m, t, w), n in weekly.items()
+    }
+    got = {(r.municipality, r.road_safety_occurrence_type, r.week_start): (r.event_count, r.prior_year_count)
+           for r in trend_jobs.municipality_type_trend(spark, sf001).collect()}
+    assert got == expected
+    assert any(prior > 0 for _, prior in got.values())
