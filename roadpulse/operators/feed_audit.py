@@ -521,3 +521,28 @@ FEATURE_QUARANTINE_SQL = (
     "SELECT *, 'no_coordinates' FROM f WHERE x IS NULL OR y IS NULL UNION ALL "
     "SELECT *, 'out_of_range' FROM f WHERE x < -180 OR x > 180 OR y < -90 OR y > 90)"
 )
+
+
+def feed_window(responses: DataFrame) -> tuple:
+    """First requested date and last fetch date (UTC) of the successful responses."""
+    good = responses.where((F.col("http_status") == 200) & F.col("error_message").isNull() & F.col("geojson_type").isNotNull())
+    bounds = good.agg(F.min("requested_since").alias("a"), F.max(utc_date(F.col("fetched_at"))).alias("b")).first()
+    return bounds["a"], bounds["b"]
+
+
+def withdrawn_events(stored: DataFrame, responses: DataFrame, features: DataFrame) -> DataFrame:
+    """Stored events dated inside the period the feed covered that the feed never carried.
+
+    The feed re-sends every event of its look-back window, so an event dated
+    within the covered period whose key appears in no keyed feature was
+    dropped or re-keyed at the source, while the table keeps it forever.
+    The period runs from the first requested date to the last fetch date of
+    successful responses (two scalars); the check is an anti-join on the key.
+    """
+    first, last = feed_window(responses)
+    if first is None:
+        return stored.limit(0).select(KEY, DATE, MUNICIPALITY, "road_safety_occurrence_type")
+    day = utc_date(F.col(DATE))
+    dated = stored.where(F.col(DATE).isNotNull() & (day >= F.lit(first)) & (day <= F.lit(last)))
+    seen = keyed(features).select(key_text().alias(KEY))
+    return dated.join(seen, KEY, "left_anti").select(KEY, DATE, MUNICIPALITY, "road_safety_occurrence_type")
