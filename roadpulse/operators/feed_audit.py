@@ -324,14 +324,15 @@ FIELD_CHANGE_COUNTS_SQL = (
 def merge_change_summary(features: DataFrame, stored: DataFrame) -> DataFrame:
     """Per landed response in arrival order: keys it inserts, changes and leaves unchanged.
 
-    Each (file, key) is first reduced to its last version in that file; the
-    previous version of a key is then the last version of the key's previous
-    file (a ``lag`` over at most one row per file holding the key), or the
-    stored row for its first file.
+    Each (file, key) is first reduced to its last version in that file and
+    its feature count (one pass over the features); the previous version of
+    a key is then the last version of the key's previous file (a ``lag`` over
+    at most one row per file holding the key), or the stored row for its
+    first file.
     """
-    canonical = canonical_features(features)
-    file_keys = canonical.groupBy("source_file", KEY).agg(
-        F.max(F.struct("feature_pos", *VALUE_COLUMNS)).alias("v")
+    file_keys = canonical_features(features).groupBy("source_file", KEY).agg(
+        F.max(F.struct("feature_pos", *VALUE_COLUMNS)).alias("v"),
+        F.count(F.lit(1)).alias("n"),
     )
     per_key = Window.partitionBy(KEY).orderBy("source_file")
     with_prev = file_keys.withColumn("p", F.lag("v").over(per_key)).join(
@@ -341,19 +342,16 @@ def merge_change_summary(features: DataFrame, stored: DataFrame) -> DataFrame:
     is_new = first_in_feed & F.col("s").isNull()
     unchanged = F.when(first_in_feed, rows_equal("v", "s")).otherwise(rows_equal("v", "p"))
     status = F.when(is_new, "new").when(unchanged, "unchanged").otherwise("changed")
-    per_file = (
-        with_prev.select("source_file", status.alias("status"))
+    return (
+        with_prev.select("source_file", "n", status.alias("status"))
         .groupBy("source_file")
         .agg(
+            F.sum("n").alias("keyed_features"),
             F.count(F.when(F.col("status") == "new", 1)).alias("new_keys"),
             F.count(F.when(F.col("status") == "changed", 1)).alias("changed_keys"),
             F.count(F.when(F.col("status") == "unchanged", 1)).alias("unchanged_keys"),
         )
     )
-    counts = canonical.groupBy("source_file").agg(F.count(F.lit(1)).alias("keyed_features"))
-    return counts.join(per_file, "source_file").select(
-        "source_file", "keyed_features", "new_keys", "changed_keys", "unchanged_keys"
-    )
 
 
 _V = ", ".join(VALUE_COLUMNS)
