@@ -275,3 +275,12 @@ def test_table_versions_are_clustered_by_date_inside_each_file(spark, sf001, scr
     for f in files:
         dates = [d for d in pq.read_table(f, columns=["occurrence_date"]).column(0).to_pylist() if d is not None]
         assert dates == sorted(dates)
+
+
+def test_command_line_runs_a_job_into_parquet(spark, sf0001, scratch_dir):
+    from roadpulse.__main__ import jobs, main
+    from roadpulse.plans.reports import municipality_share
+
+    assert {"municipality_share", "report_suite", "hotspot_regions", "merge_by_key"} <= set(jobs())
+    assert main(["municipality_share", sf0001, f"{scratch_dir}/out"]) == 0
+    same_rows(spark.read.parquet(f"{scratch_dir}/out"), municipality_share(spark, sf0001))
