@@ -12,11 +12,14 @@ from roadpulse.sources.workspace import work_path
 
 
 def legacy_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the export written more than once, compared on all columns."""
     return legacy.legacy_duplicate_rows(legacy_history(spark, tables_dir))
 
 
 def legacy_snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return legacy.legacy_snapshot_diff(legacy.legacy_events(legacy_history(spark, tables_dir)), events(spark, tables_dir))
+    """Shared events whose legacy and stored values differ, one row per field."""
+    loaded = legacy.legacy_events(legacy_history(spark, tables_dir))
+    return legacy.legacy_snapshot_diff(loaded, events(spark, tables_dir))
 
 
 def catalog_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,32 +9,40 @@ from roadpulse.sources.tables import events
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located events under optional exact-match filters, capped at ``limit``."""
     return geo.map_points(events(spark, tables_dir), municipality=None, event_type=None, limit=2000)
 
 
 def marker_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every located event as a marker: latitude, longitude and an HTML popup."""
     return geo.marker_labels(events(spark, tables_dir))
 
 
 def map_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean position of located events; no row when there are none."""
     return geo.map_center(events(spark, tables_dir))
 
 
 def heatmap_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located events per square-degree grid cell."""
     return geo.heatmap_grid(events(spark, tables_dir))
 
 
 def marker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Markers grouped on a Web Mercator pixel grid at a zoom level."""
     return geo.marker_clusters(events(spark, tables_dir), zoom=11, cell_px=80)
 
 
 def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected regions of dense grid cells (eight-neighbour adjacency)."""
     return geo.hotspot_regions(events(spark, tables_dir), min_events=25)
 
 
 def approx_heavy_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells holding at least ``share`` of located events, in bounded memory."""
     return geo.approx_heavy_cells(events(spark, tables_dir), share=0.002)
 
 
 def near_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different keys with equal type, close in time and space."""
     return geo.near_duplicate_events(events(spark, tables_dir), max_seconds=600, max_metres=50.0)
