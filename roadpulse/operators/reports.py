@@ -26,8 +26,6 @@ from roadpulse.schema import (
     SUBSTANCE,
     TIME,
     TYPE,
-    X,
-    Y,
 )
 
 

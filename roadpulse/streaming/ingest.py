@@ -31,7 +31,7 @@ from roadpulse.operators.merge import latest_per_key, merge_by_key
 from roadpulse.operators.normalize import canonical_features
 from roadpulse.schema import DATE, EVENT_COLUMNS, GEOJSON_SCHEMA, INGEST_GEOJSON_SCHEMA, KEY, MUNICIPALITY
 from roadpulse.sources.geojson import GEOJSON_OPTIONS, explode_features
-from roadpulse.sources.table_store import NO_TAG, Version, VersionedTable
+from roadpulse.sources.table_store import Version, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -210,7 +210,6 @@ def start_quarantine_stream(
 
 
 __all__ = [
-    "NO_TAG",
     "MaintainedCount",
     "daily_counts_maintained",
     "landed_stream",
