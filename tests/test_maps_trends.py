@@ -244,3 +244,16 @@ def test_weekly_trend_equals_brute_force(spark, sf001):
            for r in trend_jobs.municipality_type_trend(spark, sf001).collect()}
     assert got == expected
     assert any(prior > 0 for _, prior in got.values())
+
+
+def test_only_the_two_python_steps_use_python(spark, sf001):
+    python_jobs = {"municipality_name_variants", "approx_heavy_cells"}
+    jobs_to_check = [maps.map_points, maps.marker_labels, maps.map_center, maps.heatmap_grid, maps.marker_clusters,
+                     maps.near_duplicate_events, maps.approx_heavy_cells, trend_jobs.municipality_daily_trend,
+                     trend_jobs.weekday_anomaly_days, trend_jobs.daily_count_forecast,
+                     trend_jobs.municipality_name_variants, trend_jobs.approx_distinct_keys_per_day,
+                     trend_jobs.approx_delay_quantiles, trend_jobs.municipality_type_trend]
+    for job in jobs_to_check:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        uses_python = any(node in plan for node in ("Python", "ArrowEval", "MapInPandas"))
+        assert uses_python == (job.__name__ in python_jobs), job.__name__

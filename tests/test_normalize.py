@@ -172,4 +172,4 @@ def test_merge_replaces_stored_value_with_null(spark):
 def test_normalisation_plans_evaluate_no_python(spark, sf001):
     for job, _ in CASES:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "Python" not in plan, job.__name__
+        assert not any(node in plan for node in ("Python", "ArrowEval", "MapInPandas")), job.__name__

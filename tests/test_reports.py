@@ -118,7 +118,7 @@ def test_preview_returns_distinct_stored_rows(spark, sf001):
 def test_report_plans_evaluate_no_python(spark, sf001):
     for job, _, _ in CASES:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+        assert not any(node in plan for node in ("Python", "ArrowEval", "MapInPandas")), job.__name__
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
