@@ -110,6 +110,8 @@ def geojson_schema(property_fields: list[str] = FEED_PROPERTY_FIELDS) -> StructT
 GEOJSON_SCHEMA = geojson_schema()
 # The narrower schema ingestion reads with: only the fields the events table uses.
 INGEST_GEOJSON_SCHEMA = geojson_schema(CANONICAL_PROPERTY_FIELDS)
+# The fields the validation rules read (key, date, time and the coordinate pair).
+QUARANTINE_GEOJSON_SCHEMA = geojson_schema(["UniqueIdentifier", "occ_date", "x", "y", "time_est"])
 
 # Display headers of the historic CSV export and their canonical names.
 LEGACY_HEADER_RENAMES = {

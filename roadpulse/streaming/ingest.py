@@ -29,7 +29,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 from roadpulse.functions.time import utc_date
 from roadpulse.operators.merge import latest_per_key, merge_by_key
 from roadpulse.operators.normalize import canonical_features
-from roadpulse.schema import DATE, EVENT_COLUMNS, GEOJSON_SCHEMA, INGEST_GEOJSON_SCHEMA, KEY, MUNICIPALITY
+from roadpulse.schema import (
+    DATE,
+    EVENT_COLUMNS,
+    GEOJSON_SCHEMA,
+    INGEST_GEOJSON_SCHEMA,
+    KEY,
+    MUNICIPALITY,
+    QUARANTINE_GEOJSON_SCHEMA,
+)
 from roadpulse.sources.geojson import GEOJSON_OPTIONS, explode_features
 from roadpulse.sources.table_store import Version, VersionedTable
 
@@ -203,7 +211,8 @@ def start_quarantine_stream(
     """
     from roadpulse.operators.feed_audit import feature_quarantine
 
-    rows = feature_quarantine(explode_features(landed_stream(spark, landing_dir), base))
+    documents = landed_stream(spark, landing_dir, schema=QUARANTINE_GEOJSON_SCHEMA)
+    rows = feature_quarantine(explode_features(documents, base))
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).option("path", output_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.outputMode("append").start()
