@@ -103,7 +103,7 @@ def test_hotspot_regions_join_diagonal_neighbours(spark):
     assert got == [(0, 0, 3, 75), (10, 0, 1, 25)]
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_heavy_cells_meet_their_error_bounds(spark, folder):
     import os
 
@@ -153,9 +153,14 @@ def test_trend_average_counts_days_before_the_first_as_zero(spark):
     assert [(r[2], round(r[3], 6)) for r in got] == [(1, round(1 / 7, 6)), (0, round(1 / 7, 6)), (1, round(2 / 7, 6))]
 
 
-def test_distinct_key_estimates_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_key_estimates_within_five_percent(spark, folder):
+    import os
+
     from roadpulse.plans.feed_audit import daily_ingest_counts
 
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+
     exact = {r.fetch_date: r.distinct_keys for r in daily_ingest_counts(spark, sf001).where("distinct_keys > 0").collect()}
     got = {r.fetch_date: r.distinct_keys for r in trend_jobs.approx_distinct_keys_per_day(spark, sf001).collect()}
     assert set(got) == set(exact)
