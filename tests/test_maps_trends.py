@@ -262,3 +262,23 @@ def test_only_the_two_python_steps_use_python(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         uses_python = any(node in plan for node in ("Python", "ArrowEval", "MapInPandas"))
         assert uses_python == (job.__name__ in python_jobs), job.__name__
+
+
+def test_forecast_equals_brute_force_weekday_means(spark, sf001):
+    from collections import Counter
+
+    rows = events(spark, sf001).where("municipality IS NOT NULL AND occurrence_date IS NOT NULL").collect()
+    daily = Counter((r.municipality, r.occurrence_date.date()) for r in rows)
+    last = {}
+    for (m, d) in daily:
+        last[m] = max(last.get(m, d), d)
+    expected = {}
+    for m, end in last.items():
+        history = [end - dt.timedelta(days=i) for i in range(56)]
+        for step in range(1, 15):
+            day = end + dt.timedelta(days=step)
+            same = [d for d in history if d.weekday() == day.weekday()]
+            expected[(m, day)] = sum(daily.get((m, d), 0) for d in same) / len(same)
+    got = {(r.municipality, r.forecast_date): r.predicted_count for r in trend_jobs.daily_count_forecast(spark, sf001).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
