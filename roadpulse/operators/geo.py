@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +16,10 @@ from roadpulse.functions.geo import mercator_cell, square_cell
 from roadpulse.schema import DATE, KEY, MUNICIPALITY, TYPE, X, Y
 from roadpulse.sources.workspace import checkpoint_dir
 
+# Functions of this module run in Python workers; ship them with each task so
+# workers need not have the package installed.
+register_pickle_by_value(sys.modules[__name__])
+
 HEAT_CELL_DEG = 1 / 64
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -12,6 +15,10 @@ from pyspark.sql.types import StringType
 
 from roadpulse.schema import DATE, DETAIL, LOCATION, MUNICIPALITY, SUBSTANCE, TIME, TYPE, X, Y
 
+# Functions of this module run in Python workers; ship them with each task so
+# workers need not have the package installed.
+register_pickle_by_value(sys.modules[__name__])
+
 CATEGORY_COLUMNS = [TYPE, LOCATION, MUNICIPALITY, SUBSTANCE]
 FILTER_COLUMNS = [MUNICIPALITY, TYPE]
 
