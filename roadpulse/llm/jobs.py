@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.llm.near_duplicates import near_duplicate_groups
+from roadpulse.llm.packing import pack_documents
 from roadpulse.llm.repeated_passages import remove_repeated_passages
+from roadpulse.llm.source_mix import plan_mix
+from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
 from roadpulse.sources.tables import read_table
 
 
@@ -18,3 +24,36 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's text without the passages that an earlier document, or part of it, has."""
     cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "text", "n_sentences", "n_removed", "removed")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document with its place in training sequences of 4096 tokens."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), path)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the words that a mix of all sources by weight takes from it."""
+    planned = plan_mix(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
+    return planned.select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def held_out_fifth() -> Column:
+    """Whether a document belongs to the fifth of all that no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def labelled_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The texts that have a toxicity label, once each: doc_id, text, toxic."""
+    labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return docs.select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity by a model that learns from the labels of four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels")
+    model = fit_toxicity(labelled_toxicity(docs, labels).where(~held_out_fifth()))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out_fifth().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
