@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.licenses import scan_licences
 from roadpulse.llm.near_duplicates import near_duplicate_groups
+from roadpulse.llm.nearest import nearest_neighbours
 from roadpulse.llm.packing import pack_documents
+from roadpulse.llm.quality_votes import quality_by_votes
 from roadpulse.llm.repeated_passages import remove_repeated_passages
 from roadpulse.llm.source_mix import plan_mix
 from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -57,3 +60,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = fit_toxicity(labelled_toxicity(docs, labels).where(~held_out_fifth()))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out_fifth().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts, and whether the quality rules keep it."""
+    judged = quality_by_votes(read_table(spark, tables_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "quality", "kept")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding among all others."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with its differences from the usual wording."""
+    return scan_licences(read_table(spark, tables_dir, "documents"))

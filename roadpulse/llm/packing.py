@@ -67,12 +67,18 @@ class WordTokens:
         return b"".join([known[w] for w in words])
 
 
+def word_tokens(path: str) -> WordTokens:
+    """The tokenizer at `path`, with the words that this worker has seen before."""
+    if path not in _WORD_TOKENS:
+        _WORD_TOKENS[path] = WordTokens(path)
+    return _WORD_TOKENS[path]
+
+
 def _pieces(path: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _WORD_TOKENS.setdefault(path, None) or WordTokens(path)
-        _WORD_TOKENS[path] = tokens
+        tokens = word_tokens(path)
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 rows = []
