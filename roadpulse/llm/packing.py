@@ -7,6 +7,7 @@ least. That keeps free lengths diverse, so that later pieces find exact fits.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from roadpulse.llm.storage import map_arrow
 #: Documents that are packed together. Each group leaves a few sequences partly filled.
 GROUP_DOCUMENTS = 4096
 #: Words of which a Python worker remembers the tokens; some 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 _WORD_TOKENS: dict[str, WordTokens] = {}
 
 
@@ -36,12 +37,36 @@ class WordTokens:
         if self._encoded(["a \n b"]) != [b"".join(self._encoded(["a", "b"]))]:
             raise ValueError(f"{path}: a tokenizer that drops white space is needed")
         self.lowers = self._encoded(["Ab"]) == self._encoded(["ab"])
+        # Plain words skip the tokenizer's clean-up, and are encoded many at once: where a
+        # word ends shows in its last token.
+        self.plain, self.last = Tokenizer.from_file(path), np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.plain.normalizer = None
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.splits = self._encoded(["ab.", "ab,"]) == [b"".join(self._encoded(["ab", x])) for x in ".,"]
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the tokens of new words."""
+        plain, others = [], []
+        for word in words:
+            text = word.decode()
+            simple = text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)
+            (plain if simple else others).append((word, text))
+        for first in range(0, len(plain), 1000):
+            some = plain[first : first + 1000]
+            ids = np.array(self.plain.encode(" ".join(t for _, t in some), add_special_tokens=False).ids, "<u4")
+            ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
+            if len(ends) != len(some):
+                others += some
+                continue
+            data = ids.tobytes()
+            self.known.update((w, data[a:b]) for (w, _), a, b in zip(some, [0, *ends], ends))
+        self.known.update(zip((w for w, _ in others), self._encoded([t for _, t in others]), strict=True))
+
     def _core(self, word: bytes) -> tuple[bytes, bytes]:
         """The word as it is looked up, and a full stop or comma that follows its last letter."""
         tail = b""
@@ -51,20 +76,16 @@ class WordTokens:
             word = word.lower()
         return word, tail
 
-    def __call__(self, text: bytes) -> bytes:
-        words = text.split()  # at ASCII white space
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        split = [text.split() for text in texts]  # at ASCII white space
         known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-        parts = {w: self._core(w) for w in set(words) if w not in known}
-        new = list({p for pair in parts.values() for p in pair if p and p not in known})
-        known.update(zip(new, self._encoded([p.decode() for p in new]), strict=True))
-        for word, (core, tail) in parts.items():
-            known[word] = known[core] + (known[tail] if tail else b"")
-        return b"".join([known[w] for w in words])
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new = set().union(*split).difference(known)
+        parts = [(word, *self._core(word)) for word in new]
+        self._learn(list({p for _, *both in parts for p in both if p and p not in known}))
+        known.update((word, known[core] + known[tail] if tail else known[core]) for word, core, tail in parts)
+        return [b"".join([known[w] for w in words]) for words in split]
 
 
 def word_tokens(path: str) -> WordTokens:
@@ -81,10 +102,10 @@ def _pieces(path: str, capacity: int, end_id: int):
         tokens = word_tokens(path)
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
-                rows = []
-                slice_ = batch.slice(part, 256)
-                for doc_id, group, text in zip(slice_[0].to_pylist(), slice_[1].to_pylist(), slice_[2], strict=True):
-                    ids = (tokens(text.as_buffer().to_pybytes()) if text.is_valid else b"") + end
+                rows, some = [], batch.slice(part, 256)
+                texts = some[2].cast(pa.binary()).fill_null(b"").to_pylist()
+                for doc_id, group, ids in zip(some[0].to_pylist(), some[1].to_pylist(), tokens(texts), strict=True):
+                    ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]
                         rows.append((doc_id, group, piece, start // 4, len(own) // 4, own))

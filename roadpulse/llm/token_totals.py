@@ -23,7 +23,8 @@ def _token_counts(path: str):
         tokens = word_tokens(path)
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            counts = [len(tokens(text.as_buffer().to_pybytes())) // 4 if text.is_valid else 0 for text in batch.column(at)]
+            texts = batch.column(at).cast(pa.binary()).fill_null(b"").to_pylist()
+            counts = [len(ids) // 4 for first in range(0, len(texts), 256) for ids in tokens(texts[first : first + 256])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(counts, pa.int64())], names=["sign", "source", "lang", "tokens"])
 
     return run
