@@ -11,16 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted occurrence-date shapes.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
-COMPACT_DATE = r"^\d{8}$"
-COMPACT_DATETIME = r"^\d{8}T\d{6}$"
-ORDINAL_DATE = r"^\d{4}-\d{3}$"
-DIGITS = r"^\d+$"
+# Accepted occurrence-date shapes. They end with \z, since $ would also match before a final line break.
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?\z"
+COMPACT_DATE = r"^\d{8}\z"
+COMPACT_DATETIME = r"^\d{8}T\d{6}\z"
+ORDINAL_DATE = r"^\d{4}-\d{3}\z"
+DIGITS = r"^\d+\z"
 
 # A 24-hour clock time: H:mm or HH:mm, optional :ss and an optional fraction.
-CLOCK = r"^([01]?\d|2[0-3]):([0-5]\d)(:([0-5]\d)(\.\d+)?)?$"
+CLOCK = r"^([01]?\d|2[0-3]):([0-5]\d)(:([0-5]\d)(\.\d+)?)?\z"
+
+# A plain or exponent number, blanks around it allowed; words such as NaN and suffixes such as 1.5d are not numbers.
+NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def instant_from_text(text: Column) -> Column:
@@ -70,4 +73,4 @@ def clock_time(text: Column) -> Column:
 
 def number_from_text(text: Column) -> Column:
     """Number text to a double; unreadable text gives NULL."""
-    return text.try_cast("double")
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))

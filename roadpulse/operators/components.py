@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.storage import stored
+from roadpulse.sources.workspace import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every vertex of `edges` (a, b: long) with the smallest vertex that it can reach.
+    """Label every vertex of `edges` (a, b) with the smallest vertex that it can reach.
 
     Each round hangs all neighbours of a vertex below its smallest neighbour, first the
     larger ones, then the smaller ones, which turns every component into a star within a
     number of rounds that grows with the logarithm of its size. Rounds end when nothing
     changes. No round holds a vertex's neighbours together, so hubs do no harm. Loops and
-    repeated edges are fine; null ends are ignored. Returns (id, component), one row for
+    repeated edges are fine; null ends are ignored. Vertices are of any type that sorts. Returns (id, component), one row for
     each vertex; an empty graph gives no rows.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -460,7 +460,7 @@ DATE_TEXT_PROFILE_SQL = (
 COORDINATE_SOURCE_MIX_SQL = (
     "SELECT source, CAST(count(*) AS BIGINT) AS features FROM (SELECT CASE "
     "WHEN properties.x IS NOT NULL AND properties.y IS NOT NULL THEN 'properties' "
-    "WHEN geometry IS NOT NULL AND geometry.type = 'Point' AND coalesce(len(TRY_CAST(geometry.coordinates AS DOUBLE[])), 0) >= 2 THEN 'geometry' "
+    "WHEN geometry IS NOT NULL AND geometry.type = 'Point' AND TRY_CAST(geometry.coordinates AS DOUBLE[])[1] IS NOT NULL AND TRY_CAST(geometry.coordinates AS DOUBLE[])[2] IS NOT NULL THEN 'geometry' "
     "WHEN geometry IS NULL THEN 'none_null_geometry' WHEN geometry.type IS DISTINCT FROM 'Point' THEN 'none_not_point' "
     "ELSE 'none_short_point' END AS source FROM feed_features) GROUP BY source"
 )

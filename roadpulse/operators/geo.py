@@ -9,12 +9,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.cloudpickle import register_pickle_by_value
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import mercator_cell, square_cell
+from roadpulse.operators.components import connected_components
 from roadpulse.schema import DATE, KEY, MUNICIPALITY, TYPE, X, Y
-from roadpulse.sources.workspace import checkpoint_dir
+from roadpulse.sources.workspace import stored
 
 # Functions of this module run in Python workers; ship them with each task so
 # workers need not have the package installed.
@@ -86,49 +87,26 @@ def marker_clusters(points: DataFrame, zoom: int = 11, cell_px: int = 80) -> Dat
     )
 
 
-def hotspot_regions(
-    points: DataFrame,
-    min_events: int = 25,
-    cell_deg: float = HEAT_CELL_DEG,
-    max_rounds: int = 10_000,
-) -> DataFrame:
+def hotspot_regions(points: DataFrame, min_events: int = 25, cell_deg: float = HEAT_CELL_DEG) -> DataFrame:
     """Connected regions of dense grid cells (eight-neighbour adjacency).
 
-    Dense cells (at least ``min_events`` events) are labelled by connected
-    components: every cell starts with its own coordinates as label and
-    repeatedly takes the smallest label among itself and its eight
-    neighbours, a join on shifted cell keys plus a grouped ``min``, until no
-    label changes. The final label is the region's smallest cell. Each round
-    is checkpointed to the session's checkpoint folder so the lineage stays
-    short however many rounds a long region needs.
+    Dense cells (at least ``min_events`` events) are counted once and linked
+    with their neighbours by joins on shifted cell keys. Regions are the
+    connected components of these links, however long they stretch; each is
+    named by its smallest cell.
     """
-    checkpoint_dir(points.sparkSession)
-    dense = heatmap_grid(points, cell_deg).where(F.col("event_count") >= min_events)
-    labels = dense.select("cell_x", "cell_y", F.struct(F.col("cell_x").alias("a"), F.col("cell_y").alias("b")).alias("label"))
-    labels = labels.checkpoint()
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    for _ in range(max_rounds):
-        shifted = (
-            labels.select(F.explode(offsets).alias("o"), "cell_x", "cell_y", "label")
-            .select(
-                (F.col("cell_x") + F.col("o.dx")).alias("cell_x"),
-                (F.col("cell_y") + F.col("o.dy")).alias("cell_y"),
-                F.col("label").alias("offered"),
-            )
-        )
-        updated = (
-            labels.join(shifted, ["cell_x", "cell_y"])
-            .groupBy("cell_x", "cell_y")
-            .agg(F.min("label").alias("old"), F.min("offered").alias("offered"))
-            .select("cell_x", "cell_y", F.least("old", "offered").alias("label"), (F.col("offered") < F.col("old")).alias("moved"))
-            .checkpoint()
-        )
-        labels = updated.select("cell_x", "cell_y", "label")
-        if updated.where("moved").isEmpty():
-            break
+    dense = stored(heatmap_grid(points, cell_deg).where(F.col("event_count") >= min_events), "dense-cells")
+    cell = F.struct(F.col("cell_x").alias("a"), F.col("cell_y").alias("b"))
+    half = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    shifted = dense.select(cell.alias("a"), F.explode(half).alias("o")).select(
+        "a", (F.col("a.a") + F.col("o.dx")).alias("cell_x"), (F.col("a.b") + F.col("o.dy")).alias("cell_y")
+    )
+    links = shifted.join(dense, ["cell_x", "cell_y"]).select("a", cell.alias("b"))
+    regions = connected_components(links)
     return (
-        labels.join(dense, ["cell_x", "cell_y"])
-        .groupBy("label")
+        dense.withColumn("id", cell)
+        .join(regions, "id", "left")
+        .groupBy(F.coalesce("component", "id").alias("label"))
         .agg(F.count(F.lit(1)).alias("n_cells"), F.sum("event_count").alias("event_count"))
         .select(F.col("label.a").alias("anchor_x"), F.col("label.b").alias("anchor_y"), "n_cells", "event_count")
     )
@@ -149,19 +127,17 @@ def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
 def _cell_summaries(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        seen = 0
         for batch in batches:
-            seen += len(batch)
             if len(batch):
-                keys = batch["cell_x"].astype("int64") * (1 << 32) + (batch["cell_y"].astype("int64") & 0xFFFFFFFF)
-                summary = _misra_gries(summary.add(keys.value_counts(), fill_value=0).astype("int64"), capacity)
-        cells = summary.index.to_numpy(dtype="int64")
+                counts = batch.groupby(["cell_x", "cell_y"]).size()
+                counts = summary.add(counts, fill_value=0).astype("int64") if len(summary) else counts
+                summary = _misra_gries(counts, capacity)
+        cells = np.array(summary.index.to_list(), dtype="int64").reshape(-1, 2)
         yield pd.DataFrame(
             {
-                "is_total": np.concatenate([np.zeros(len(cells), dtype=bool), [True]]),
-                "cell_x": np.concatenate([cells >> 32, [0]]),
-                "cell_y": np.concatenate([((cells & 0xFFFFFFFF) ^ 0x80000000) - 0x80000000, [0]]),
-                "event_count": np.concatenate([summary.to_numpy(dtype="int64"), [seen]]),
+                "cell_x": cells[:, 0],
+                "cell_y": cells[:, 1],
+                "event_count": summary.to_numpy(dtype="int64"),
             }
         )
 
@@ -183,17 +159,13 @@ def approx_heavy_cells(points: DataFrame, share: float = 0.002, cell_deg: float
     cells = located(points).select(
         square_cell(F.col(X), cell_deg).alias("cell_x"), square_cell(F.col(Y), cell_deg).alias("cell_y")
     )
-    summaries = cells.mapInPandas(
-        _cell_summaries(capacity), "is_total boolean, cell_x long, cell_y long, event_count long"
-    )
-    # At most (partitions x capacity) summary rows reach this window.
-    merged = summaries.groupBy("is_total", "cell_x", "cell_y").agg(F.sum("event_count").alias("est"))
-    total = F.sum(F.when(F.col("is_total"), F.col("est"))).over(Window.partitionBy())
-    bound = F.col("n") / F.lit(capacity + 1)
+    summaries = cells.mapInPandas(_cell_summaries(capacity), "cell_x long, cell_y long, event_count long")
+    merged = summaries.groupBy("cell_x", "cell_y").agg(F.sum("event_count").alias("est"))
+    total = cells.count()
+    bound = total / (capacity + 1)
     return (
-        merged.withColumn("n", total)
-        .where(~F.col("is_total") & (F.col("est") >= F.lit(share) * F.col("n") - bound))
-        .select("cell_x", "cell_y", F.round(F.col("est") + bound / 2).cast("long").alias("event_count"))
+        merged.where(F.col("est") >= share * total - bound)
+        .select("cell_x", "cell_y", F.round(F.col("est") + F.lit(bound / 2)).cast("long").alias("event_count"))
     )
 
 

@@ -69,11 +69,11 @@ def substance_features(ev: DataFrame) -> DataFrame:
 
 def substance_pipeline() -> Pipeline:
     cats = ["hour", "weekday", "place", "kind"]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def substance_involvement_model(ev: DataFrame, train: DataFrame | None = None) -> DataFrame:

@@ -118,7 +118,8 @@ def has_point_pair() -> Column:
     return (
         F.col("geometry").isNotNull()
         & (F.col("geometry.type") == F.lit("Point"))
-        & (F.coalesce(F.size(geometry_numbers()), F.lit(0)) >= 2)
+        & F.get(geometry_numbers(), 0).isNotNull()
+        & F.get(geometry_numbers(), 1).isNotNull()
     )
 
 
@@ -197,7 +198,7 @@ TIME_SQL = (
 
 _POINT = (
     "(geometry IS NOT NULL AND geometry.type = 'Point' "
-    "AND coalesce(len(TRY_CAST(geometry.coordinates AS DOUBLE[])), 0) >= 2)"
+    "AND TRY_CAST(geometry.coordinates AS DOUBLE[])[1] IS NOT NULL AND TRY_CAST(geometry.coordinates AS DOUBLE[])[2] IS NOT NULL)"
 )
 _PROPS_XY = "(properties.x IS NOT NULL AND properties.y IS NOT NULL)"
 X_SQL = (

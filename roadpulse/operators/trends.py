@@ -68,42 +68,43 @@ WEEKDAY_ANOMALY_DAYS_SQL = (
 )
 
 
-def daily_count_forecast(ev: DataFrame, horizon_days: int = 14, history_weeks: int = 8) -> DataFrame:
-    """Forecast daily events per municipality for the next ``horizon_days`` days.
-
-    A seasonal-mean model: the forecast for a future day is the mean count
-    of the same weekday over the municipality's last ``history_weeks`` weeks
-    (days without events counted as zero), which follows the weekly cycle
-    without fitting anything per series. Each municipality's horizon starts
-    the day after its own last event date; ``history_days`` reports how many
-    history days back each figure. All steps are aggregations and joins on
-    (municipality, date), bounded by municipalities times days.
+def daily_count_forecast(ev: DataFrame, horizon_days: int = 14, half_life_weeks: float = 8.0) -> DataFrame:
+    """Forecast daily events per municipality for the ``horizon_days`` days after the last event of all.
+
+    The forecast for a day is a weighted mean of the municipality's counts on
+    the same weekday, from its first event to the last event in the table;
+    days without events count as zero. A week's weight halves every
+    ``half_life_weeks`` weeks, so the whole history counts and the latest
+    weeks most. ``history_days`` is the number of days behind each figure.
+    Only days with events are summed: the weights of all days together are a
+    geometric series.
     """
     daily = (
         ev.where(F.col(MUNICIPALITY).isNotNull() & F.col(DATE).isNotNull())
         .groupBy(MUNICIPALITY, utc_date(F.col(DATE)).alias("event_date"))
         .agg(n_events(ev).alias("n"))
     )
-    window_days = history_weeks * 7
-    history = (
-        daily.groupBy(MUNICIPALITY)
-        .agg(F.max("event_date").alias("last"))
-        .select(
-            MUNICIPALITY,
-            "last",
-            F.explode(F.sequence(F.date_sub("last", window_days - 1), F.col("last"))).alias("event_date"),
-        )
-        .join(daily, [MUNICIPALITY, "event_date"], "left")
-        .select(MUNICIPALITY, "last", F.dayofweek("event_date").alias("dow"), F.coalesce("n", F.lit(0)).alias("n"))
-        .groupBy(MUNICIPALITY, "last", "dow")
-        .agg(F.avg("n").alias("predicted_count"), F.count(F.lit(1)).alias("history_days"))
+    last = daily.agg(F.max("event_date")).first()[0]
+    decay = 0.5 ** (1 / half_life_weeks)
+    days_back = F.datediff(F.lit(last), "event_date")
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("step")
+    sums = daily.groupBy(MUNICIPALITY, (days_back % 7).alias("weekday")).agg(
+        F.sum(F.col("n") * F.pow(F.lit(decay), F.floor(days_back / 7))).alias("weighted")
     )
+    spans = daily.groupBy(MUNICIPALITY).agg(F.max(days_back).alias("span")).select("*", steps)
+    # Days that are 7, 14, ... days before a forecast day fall `weekday` days before the last one, and weeks before that.
+    spans = spans.withColumn("weekday", F.pmod(-F.col("step"), F.lit(7)))
+    weeks = F.greatest(F.floor((F.col("span") - F.col("weekday")) / 7) + 1, F.lit(0))
+    weights = (1 - F.pow(F.lit(decay), F.col("history_days"))) / (1 - decay)
     return (
-        history.select(
-            "*", F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon_days))).alias("forecast_date")
+        spans.withColumn("history_days", weeks)
+        .join(sums, [MUNICIPALITY, "weekday"], "left")
+        .select(
+            MUNICIPALITY,
+            F.date_add(F.lit(last), F.col("step")).alias("forecast_date"),
+            F.coalesce(F.col("weighted") / F.nullif(weights, F.lit(0.0)), F.lit(0.0)).alias("predicted_count"),
+            "history_days",
         )
-        .where(F.dayofweek("forecast_date") == F.col("dow"))
-        .select(MUNICIPALITY, "forecast_date", "predicted_count", "history_days")
     )
 
 
@@ -112,7 +113,8 @@ def municipality_type_trend(ev: DataFrame, weeks_back: int = 52) -> DataFrame:
 
     Weeks start on Monday (UTC). ``prior_year_count`` is the count of the
     week ``weeks_back`` weeks before (0 when there were none) and ``change``
-    the difference. Only weeks with events appear. Both sides are
+    the difference. A week appears if it or the week a year earlier has events,
+    up to the last week of the table, so falls to zero show. Both sides are
     aggregates, so the self-join pairs one row per (municipality, type,
     week) with at most one row.
     """
@@ -131,8 +133,10 @@ def municipality_type_trend(ev: DataFrame, weeks_back: int = 52) -> DataFrame:
         F.date_add("week_start", 7 * weeks_back).alias("week_start"),
         F.col("event_count").alias("prior_year_count"),
     )
+    last = weekly.agg(F.max("week_start")).first()[0]
     return (
-        weekly.join(earlier, [MUNICIPALITY, "road_safety_occurrence_type", "week_start"], "left")
+        weekly.join(earlier.where(F.col("week_start") <= F.lit(last)), [MUNICIPALITY, "road_safety_occurrence_type", "week_start"], "full")
+        .withColumn("event_count", F.coalesce("event_count", F.lit(0)).cast("long"))
         .withColumn("prior_year_count", F.coalesce("prior_year_count", F.lit(0)).cast("long"))
         .withColumn("change", F.col("event_count") - F.col("prior_year_count"))
         .select(MUNICIPALITY, "road_safety_occurrence_type", "week_start", "event_count", "prior_year_count", "change")

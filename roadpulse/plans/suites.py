@@ -11,6 +11,7 @@ was written, not what was planned.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,8 +80,9 @@ def dashboard_tables(ev: DataFrame, browse_rows: int = 1000, cube: DataFrame | N
 
 def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each output to ``out_dir/<name>`` and summarise what was stored."""
-    for name, df in outputs.items():
-        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    # The outputs are small and independent, so their jobs share the cluster.
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda item: item[1].write.mode("errorifexists").parquet(f"{out_dir}/{item[0]}"), outputs.items()))
     read_back = [
         spark.read.parquet(f"{out_dir}/{name}")
         .agg(F.count(F.lit(1)).alias("rows"))

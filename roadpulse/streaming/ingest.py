@@ -5,12 +5,13 @@ schema. Each micro-batch is handed to ``foreachBatch``, which upserts its
 keyed features into the versioned events table (``VersionedTable``) and
 brings maintained aggregates up to date from the change the batch makes.
 
-Exactly-once effect across failures and restarts: every table version and
-every aggregate version is tagged with the micro-batch id that produced it.
-When Spark replays a micro-batch whose table write had already committed,
-the table write is skipped and aggregates not yet tagged with that batch
-are computed against the version before it, so no change is lost or
-applied twice. Progress is kept in the query's checkpoint folder.
+Exactly-once effect across failures and restarts: every table version is
+tagged with the micro-batch that produced it, told apart from those of other
+checkpoints by the query's own id. When Spark replays a micro-batch whose
+table write had already committed, the table write is skipped. Aggregates are
+tagged with the table version that they describe. One that lags behind by
+more than the current batch, for instance after a batch run, is counted anew.
+Progress is kept in the query's checkpoint folder.
 
 Files must land in name order (names sort in fetch order); within a
 micro-batch the last arrival is chosen by (file name, position).
@@ -18,6 +19,7 @@ micro-batch the last arrival is chosen by (file name, position).
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from typing import Callable
 
@@ -70,19 +72,19 @@ class MaintainedCount:
             .agg((F.count(F.lit(1)) * F.lit(sign)).alias("event_count"))
         )
 
-    def initialise(self, spark: SparkSession, events: DataFrame) -> None:
-        store = self.table(spark)
-        if not store.exists():
-            store.write(self.counts_of(events, 1))
+    def recount(self, spark: SparkSession, events: VersionedTable) -> None:
+        """Count the current events, unless the stored counts describe them already."""
+        store, described, current = self.table(spark), self.table(spark).latest(), events.latest()
+        if described is None or described.tag != current.number:
+            store.write(self.counts_of(events.read(current), 1), tag=current.number)
 
-    def apply(self, spark: SparkSession, before: DataFrame, batch: DataFrame, tag: int) -> None:
-        """Add the batch's new rows and remove the rows they replace."""
+    def apply(self, spark: SparkSession, change: DataFrame, before: Version, after: Version) -> None:
+        """Follow the table from one version to the next by its signed changes."""
         store = self.table(spark)
         latest = store.latest()
-        if latest is not None and latest.tag == tag:
+        if latest is None or latest.tag != before.number:
             return
-        replaced = before.join(batch.select(KEY), KEY, "left_semi")
-        delta = self.counts_of(batch, 1).unionByName(self.counts_of(replaced, -1))
+        delta = self.counts_of(change.where("_sign = 1"), 1).unionByName(self.counts_of(change.where("_sign = -1"), -1))
         current = store.read()
         updated = (
             current.unionByName(delta)
@@ -90,7 +92,7 @@ class MaintainedCount:
             .agg(F.sum("event_count").alias("event_count"))
             .where(F.col("event_count") != 0)
         )
-        store.write(updated, tag=tag)
+        store.write(updated, tag=after.number)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table(spark).read()
@@ -123,9 +125,9 @@ def landed_stream(
     return reader.json(landing_dir).select(F.col("_metadata.file_path").alias("file_path"), "type", "features")
 
 
-def _previous(table: VersionedTable, version: Version) -> Version:
-    earlier = [v for v in table.versions() if v.number < version.number]
-    return earlier[-1]
+def batch_tag(query_id: str, batch_id: int) -> int:
+    """A tag for the versions that a micro-batch writes, different for every checkpoint."""
+    return int.from_bytes(hashlib.blake2b(f"{query_id}/{batch_id}".encode(), digest_size=7).digest())
 
 
 def upsert_batch(
@@ -133,25 +135,32 @@ def upsert_batch(
     documents: DataFrame,
     base: str,
     table_path: str,
-    batch_id: int,
+    tag: int,
     maintained: list[MaintainedCount],
 ) -> None:
-    """Apply one micro-batch of landed documents to the table and its aggregates."""
+    """Apply one micro-batch of landed documents to the table and its aggregates.
+
+    A batch whose tag the table has is not applied again; aggregates that it
+    had not reached are counted anew.
+    """
     canonical = canonical_features(explode_features(documents, base))
     batch = latest_per_key(canonical).persist()
     try:
         if batch.isEmpty():
             return
         table = VersionedTable(spark, table_path)
-        latest = table.latest()
-        if latest is not None and latest.tag == batch_id:
-            before_version = _previous(table, latest)
-        else:
-            before_version = latest
-            table.write(merge_by_key(table.read(before_version), batch), tag=batch_id)
-        before = table.read(before_version)
+        if tag not in [v.tag for v in table.versions()]:
+            before = table.latest()
+            after = table.write(merge_by_key(table.read(before), batch), tag=tag)
+            if maintained:
+                replaced = table.read(before).join(batch.select(KEY), KEY, "left_semi")
+                signed = [rows.select(*EVENT_COLUMNS, F.lit(sign).alias("_sign")) for rows, sign in ((batch, 1), (replaced, -1))]
+                change = signed[0].unionByName(signed[1]).persist()
+                for count in maintained:
+                    count.apply(spark, change, before, after)
+                change.unpersist()
         for count in maintained:
-            count.apply(spark, before, batch, batch_id)
+            count.recount(spark, table)
     finally:
         batch.unpersist()
 
@@ -166,13 +175,16 @@ def start_feed_stream(
     maintained: list[MaintainedCount] | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start applying newly landed files to the events table at ``table_path``.
 
     ``initial`` seeds an absent table (version 0); maintained aggregates are
-    initialised from the current table when absent. With ``available_now``
+    counted from the current table when absent or out of date. With ``available_now``
     the query processes the files present and stops; a restart resumes from
-    ``checkpoint_path`` and sees only files not yet processed.
+    ``checkpoint_path`` and sees only files not yet processed. Otherwise a
+    micro-batch starts every ``interval``; each rewrites the table, so the
+    interval should grow with it.
     """
     maintained = maintained or []
     table = VersionedTable(spark, table_path)
@@ -182,17 +194,19 @@ def start_feed_stream(
         else:
             table.create()
     for count in maintained:
-        count.initialise(spark, table.read())
+        count.recount(spark, table)
 
     def each_batch(documents: DataFrame, batch_id: int) -> None:
-        upsert_batch(documents.sparkSession, documents, base, table_path, batch_id, maintained)
+        session = documents.sparkSession
+        query_id = session.read.text(f"{checkpoint_path.rstrip('/')}/metadata").first()[0]
+        upsert_batch(session, documents, base, table_path, batch_tag(query_id, batch_id), maintained)
 
     writer = (
         landed_stream(spark, landing_dir, max_files_per_trigger, INGEST_GEOJSON_SCHEMA)
         .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint_path)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

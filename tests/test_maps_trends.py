@@ -242,13 +242,15 @@ def test_weekly_trend_equals_brute_force(spark, sf001):
         day = r.occurrence_date.date()
         weekly[(r.municipality, r.road_safety_occurrence_type, day - dt.timedelta(days=day.weekday()))] += 1
     expected = {
-        (m, t, w): (n, weekly.get((m, t, w - dt.timedelta(weeks=52)), 0))
-        for (m, t, w), n in weekly.items()
+        (m, t, w): (weekly.get((m, t, w), 0), weekly.get((m, t, w - dt.timedelta(weeks=52)), 0))
+        for m, t, w in {*weekly, *((m, t, w + dt.timedelta(weeks=52)) for m, t, w in weekly)}
+        if w <= max(w for _, _, w in weekly)
     }
     got = {(r.municipality, r.road_safety_occurrence_type, r.week_start): (r.event_count, r.prior_year_count)
            for r in trend_jobs.municipality_type_trend(spark, sf001).collect()}
     assert got == expected
     assert any(prior > 0 for _, prior in got.values())
+    assert any(n == 0 for n, _ in got.values())
 
 
 def test_only_the_two_python_steps_use_python(spark, sf001):
@@ -264,21 +266,40 @@ def test_only_the_two_python_steps_use_python(spark, sf001):
         assert uses_python == (job.__name__ in python_jobs), job.__name__
 
 
-def test_forecast_equals_brute_force_weekday_means(spark, sf001):
+def test_forecast_equals_brute_force_weighted_means(spark, sf001):
     from collections import Counter
 
     rows = events(spark, sf001).where("municipality IS NOT NULL AND occurrence_date IS NOT NULL").collect()
     daily = Counter((r.municipality, r.occurrence_date.date()) for r in rows)
-    last = {}
-    for (m, d) in daily:
-        last[m] = max(last.get(m, d), d)
+    end = max(d for _, d in daily)
     expected = {}
-    for m, end in last.items():
-        history = [end - dt.timedelta(days=i) for i in range(56)]
+    for m in {m for m, _ in daily}:
+        first = min(d for name, d in daily if name == m)
         for step in range(1, 15):
             day = end + dt.timedelta(days=step)
-            same = [d for d in history if d.weekday() == day.weekday()]
-            expected[(m, day)] = sum(daily.get((m, d), 0) for d in same) / len(same)
-    got = {(r.municipality, r.forecast_date): r.predicted_count for r in trend_jobs.daily_count_forecast(spark, sf001).collect()}
+            same = [d for d in (end - dt.timedelta(days=i) for i in range((end - first).days + 1)) if d.weekday() == day.weekday()]
+            weights = [0.5 ** (i / 8) for i in range(len(same))]
+            total = sum(w * daily.get((m, d), 0) for w, d in zip(weights, same))
+            expected[(m, day)] = (total / sum(weights) if same else 0, len(same))
+    got = {(r.municipality, r.forecast_date): (r.predicted_count, r.history_days) for r in trend_jobs.daily_count_forecast(spark, sf001).collect()}
     assert got.keys() == expected.keys()
-    assert all(abs(got[k] - expected[k]) < 1e-9 for k in expected)
+    assert all(abs(got[k][0] - expected[k][0]) < 1e-9 and got[k][1] == expected[k][1] for k in expected)
+
+
+def test_a_municipality_silent_for_a_year_is_forecast_from_the_common_end(spark):
+    from roadpulse.operators.trends import daily_count_forecast
+
+    rows = [("quiet", dt.datetime(2023, 1, 2)), ("busy", dt.datetime(2024, 1, 1))]
+    ev = spark.createDataFrame(rows, "municipality string, occurrence_date timestamp")
+    got = {(r.municipality, r.forecast_date): r.predicted_count for r in daily_count_forecast(ev).collect()}
+    assert {d for _, d in got} == {dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(1, 15)}
+    assert 0 < got["quiet", dt.date(2024, 1, 8)] < 0.01 and got["busy", dt.date(2024, 1, 8)] == 1
+
+
+def test_a_long_line_of_cells_is_one_region(spark):
+    from roadpulse.operators.geo import hotspot_regions
+
+    cells = [(-70 + i / 64, 45.0) for i in range(50)] + [(-60.0, 40.0)]
+    points = spark.createDataFrame([c for c in cells for _ in range(3)], "x double, y double")
+    got = sorted((r.n_cells, r.event_count) for r in hotspot_regions(points, min_events=3).collect())
+    assert got == [(1, 3), (50, 150)]

@@ -173,3 +173,23 @@ def test_normalisation_plans_evaluate_no_python(spark, sf001):
     for job, _ in CASES:
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in ("Python", "ArrowEval", "MapInPandas")), job.__name__
+
+
+def test_line_breaks_and_number_words_are_not_accepted(spark):
+    from roadpulse.functions import clock_time, instant_from_text, number_from_text
+
+    texts = ["2024-01-05\n", "2024-01-05", "13:05\n", "13:05", "NaN", "1.5d", " -1.5 ", "2e1"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(instant_from_text(df.t).isNotNull(), clock_time(df.t), number_from_text(df.t)).collect()
+    assert [r[0] for r in rows] == [False, True] + [False] * 6
+    assert [r[1] for r in rows] == [None, None, None, "13:05:00", None, None, None, None]
+    assert [r[2] for r in rows] == [None] * 6 + [-1.5, 20.0]
+
+
+def test_a_point_needs_both_of_its_numbers(spark):
+    from roadpulse.operators.normalize import resolve_coordinates
+
+    schema = "source_file string, feature_pos int, properties struct<x:string,y:string>, geometry struct<type:string,coordinates:string>"
+    points = ["[null,4]", "[3,null]", "[3,4]", "[3]"]
+    df = spark.createDataFrame([("f", i, (None, None), ("Point", c)) for i, c in enumerate(points)], schema)
+    assert [(r.x, r.y) for r in resolve_coordinates(df).orderBy("feature_pos").collect()] == [(None, None), (None, None), (3.0, 4.0), (None, None)]

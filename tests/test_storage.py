@@ -42,7 +42,8 @@ def test_create_is_harmless_twice_and_never_overwrites(spark, scratch_dir):
 
 def test_failed_write_leaves_previous_version_readable(spark, scratch_dir):
     path = f"{scratch_dir}/t"
-    table = VersionedTable(spark, path)
+    # Without clustering, the failure comes when files are being written, and leaves some behind.
+    table = VersionedTable(spark, path, cluster_by=[])
     good = spark.createDataFrame([("K1",) + (None,) * 9], EVENT_SCHEMA)
     table.write(good)
     failing = good.withColumn(
@@ -56,6 +57,14 @@ def test_failed_write_leaves_previous_version_readable(spark, scratch_dir):
     assert table.latest().number == 2 and table.read().first().municipality == "M"
 
 
+def test_files_of_a_version_hold_separate_date_ranges(spark, sf001, scratch_dir):
+    table = VersionedTable(spark, f"{scratch_dir}/t")
+    table.write(events(spark, sf001))
+    ranges = table.read().where("occurrence_date IS NOT NULL").groupBy(F.input_file_name()).agg(F.min("occurrence_date"), F.max("occurrence_date")).collect()
+    ranges = sorted((r[1], r[2]) for r in ranges)
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_upsert_replay_changes_nothing(spark, sf0001, scratch_dir):
     from roadpulse.plans.feed import feed_batch
 
@@ -153,6 +162,42 @@ def test_stream_replays_and_restarts_without_double_counting(spark, scratch_dir)
     assert sorted((r.event_date.day, r.event_count) for r in counts.read(spark).collect()) == [(3, 2)]
 
 
+def test_a_new_checkpoint_and_a_batch_run_lose_nothing(spark, scratch_dir):
+    from roadpulse.operators.reports import daily_counts
+    from roadpulse.streaming.ingest import daily_counts_maintained, start_feed_stream
+
+    counts, path = daily_counts_maintained(f"{scratch_dir}/daily"), f"{scratch_dir}/events"
+
+    def stream(checkpoint):
+        start_feed_stream(spark, f"{scratch_dir}/landing", scratch_dir, path, f"{scratch_dir}/{checkpoint}", maintained=[counts]).awaitTermination()
+
+    def land(page, key, day):
+        _land(scratch_dir, page, {"type": "FeatureCollection", "features": [_feature(key, occ_date=day)]})
+        return f"{scratch_dir}/landing/20240105T060000Z/{page}"
+
+    land("page_000_00.geojson", "A", "2024-01-01")
+    stream("first")
+    land("page_000_01.geojson", "B", "2024-01-02")
+    stream("second")
+    ingest_landed_files(spark, land("page_000_02.geojson", "C", "2024-01-03"), scratch_dir, path)
+    land("page_000_03.geojson", "D", "2024-01-04")
+    stream("second")
+    table = VersionedTable(spark, path).read()
+    assert sorted(r.unique_identifier for r in table.collect()) == ["A", "B", "C", "D"]
+    same_rows(counts.read(spark), daily_counts(table))
+
+
+def test_quarantine_keeps_each_row_once_and_as_of_limits_the_run(spark, scratch_dir):
+    features = [_feature("A", occ_date="2024-01-04"), _feature("B", occ_date="2023-12-01"), _feature("C", occ_date="no date")]
+    _land(scratch_dir, "page_000_00.geojson", {"type": "FeatureCollection", "features": features})
+    for _ in range(2):
+        n = ingest_landed_files(spark, f"{scratch_dir}/landing", scratch_dir, f"{scratch_dir}/events", as_of="2024-01-05", quarantine_path=f"{scratch_dir}/bad")
+        assert n == 1
+    assert [r.unique_identifier for r in VersionedTable(spark, f"{scratch_dir}/events").read().collect()] == ["A"]
+    bad = spark.read.parquet(f"{scratch_dir}/bad").where("reason = 'bad_date'").collect()
+    assert [r.unique_identifier for r in bad] == ["C"]
+
+
 # ---------------------------------------------------------------- CSV and the legacy export
 
 
