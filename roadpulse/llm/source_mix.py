@@ -11,6 +11,8 @@ from roadpulse.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 #: Steps in which a source's words are added up along its documents' draws.
 DRAW_STEPS = 1024
+#: Sources of which the rates (some 50 bytes each) are sent to all executors rather than joined.
+BROADCAST_SOURCES = 100_000
 _PLAN = ["size", "source_size", "target", "copies"]
 
 
@@ -86,7 +88,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.
         .groupBy("of", "source_size", "target", "rate")
         .agg(F.coalesce(F.max("cut"), F.lit(0.0)).alias("cut"))
     )
-    planned = docs.join(cuts, docs.source.eqNullSafe(cuts.of))
+    cuts = stored(cuts, "mix-rates")
+    rates = F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts
+    planned = docs.join(rates, docs.source.eqNullSafe(cuts.of))
     copies = F.floor("rate") + (draw < F.col("cut")).cast("long")
     return planned.select(*(docs[c] for c in docs.columns), size.alias("size"), "source_size", "target", copies.alias("copies"))
 

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and Python steps over Arrow batches."""
+"""Python steps over Arrow batches, beside the intermediate tables of the shared folder."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roadpulse.sources.workspace import work_path
+from roadpulse.sources.workspace import stored
 
 #: Applications whose executors have got this package.
 _SHIPPED: set[str] = set()
@@ -29,17 +29,6 @@ def map_arrow(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iter
     return df.mapInArrow(function, schema)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` to a fresh folder below the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost executor
-    costs no more than its own tasks, and a table used twice is computed once.
-    """
-    path = work_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """The groups of rows that are equal in `keys`, from batches sorted by `keys`."""
     waiting: list[pa.RecordBatch] = []
@@ -58,3 +47,6 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
             waiting.append(batch.slice(start))
     if waiting:
         yield pa.Table.from_batches(waiting)
+
+
+__all__ = ["map_arrow", "sorted_groups", "stored"]
