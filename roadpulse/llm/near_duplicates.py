@@ -102,8 +102,9 @@ def linked_to(sets: list[np.ndarray], percent: int) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    step = max(1024, (1 << 22) // len(sets))
-    for first in range(0, int(shared.sum()), step):
+    columns = int(shared.sum())
+    step = max(1, min(columns, max(1024, (1 << 22) // len(sets))))
+    for first in range(0, columns, step):
         a, b = np.searchsorted(column, (first, first + step))
         part = np.zeros((len(sets), step), np.float32)
         part[row[a:b], column[a:b] - first] = 1

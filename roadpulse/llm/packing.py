@@ -21,7 +21,7 @@ from roadpulse.llm.storage import map_arrow
 #: Documents that are packed together. Each group leaves a few sequences partly filled.
 GROUP_DOCUMENTS = 4096
 #: Words of which a Python worker remembers the tokens; some 200 bytes each.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 _WORD_TOKENS: dict[str, WordTokens] = {}
 
 

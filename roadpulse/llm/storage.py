@@ -26,7 +26,13 @@ def map_arrow(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iter
                 archive.write(source, source.relative_to(package.parent))
         context.addPyFile(str(path))
         _SHIPPED.add(context.applicationId)
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # Workers live on for later tasks; what this one has freed goes back to the machine.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
