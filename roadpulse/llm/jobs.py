@@ -14,7 +14,7 @@ from roadpulse.llm.packing import pack_documents
 from roadpulse.llm.quality_votes import quality_by_votes
 from roadpulse.llm.repeated_passages import remove_repeated_passages
 from roadpulse.llm.source_mix import plan_mix
-from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
+from roadpulse.llm.toxicity import SAMPLE_DOCUMENTS, fit_toxicity, score_toxicity
 from roadpulse.sources.tables import read_table
 
 
@@ -48,16 +48,20 @@ def held_out_fifth() -> Column:
 
 
 def labelled_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts that have a toxicity label, once each: doc_id, text, toxic."""
+    """The texts of a sample of SAMPLE_DOCUMENTS toxicity labels: doc_id, text, toxic.
+
+    The sample is drawn from the labels alone, so that only its own texts are moved.
+    """
     labels = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity by a model that learns from the labels of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels")
-    model = fit_toxicity(labelled_toxicity(docs, labels).where(~held_out_fifth()))
+    model = fit_toxicity(labelled_toxicity(docs, labels.where(~held_out_fifth())))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out_fifth().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
