@@ -116,6 +116,8 @@ def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS) -> Dat
     runs = stored(map_arrow(texts, _runs(run_words), "mark long, doc_id long, first int, last int"), "runs")
     origin = F.min(F.struct("doc_id", "first")).alias("origin")
     repeated = runs.groupBy("mark").agg(origin, F.count("*").alias("n")).where("n > 1")
+    # Read from storage, the join is free to split a passage that very many documents have.
+    repeated = stored(repeated.select("mark", "origin"), "repeated-runs")
     later = runs.join(repeated, "mark").where(F.struct("doc_id", "first") > F.col("origin"))
     cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
 
