@@ -156,7 +156,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, shingle_words: int
     )
     marks = ["n_shingles", "mark1", "mark2"]
     classes = signatures.where("n_shingles > 0").groupBy(*marks).agg(F.min("doc_id").alias("class_id"))
-    members = stored(signatures.select("doc_id", *marks).join(classes, marks, "left"), "classes")
+    # Read from storage, the join is free to split a large group of copies.
+    classes = stored(classes, "classes")
+    members = stored(signatures.select("doc_id", *marks).join(classes, marks, "left"), "members")
     single = signatures.join(members.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
     banded = single.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1")
