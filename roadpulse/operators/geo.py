@@ -51,11 +51,11 @@ def map_points(
     return rows.select(X, Y, MUNICIPALITY, TYPE, DATE)
 
 
-def marker_labels(points: DataFrame) -> DataFrame:
-    """Every located event as a marker: latitude, longitude and an HTML popup."""
+def marker_labels(points: DataFrame, *by: str) -> DataFrame:
+    """Every located event as a marker: latitude, longitude and an HTML popup, with the columns `by` to filter on."""
     date_text = F.coalesce(F.date_format(DATE, "yyyy-MM-dd HH:mm:ss"), F.lit(""))
     popup = F.concat(F.lit("<b>"), F.coalesce(F.col(TYPE), F.lit("")), F.lit("</b><br>"), date_text)
-    return located(points).select(KEY, F.col(Y).alias("lat"), F.col(X).alias("lon"), popup.alias("popup_text"))
+    return located(points).select(KEY, F.col(Y).alias("lat"), F.col(X).alias("lon"), popup.alias("popup_text"), *by)
 
 
 def map_center(points: DataFrame) -> DataFrame:
@@ -77,12 +77,12 @@ def heatmap_grid(points: DataFrame, cell_deg: float = HEAT_CELL_DEG) -> DataFram
     )
 
 
-def marker_clusters(points: DataFrame, zoom: int = 11, cell_px: int = 80) -> DataFrame:
-    """Markers grouped on a Web Mercator pixel grid at a zoom level."""
+def marker_clusters(points: DataFrame, *by: str, zoom: int = 11, cell_px: int = 80) -> DataFrame:
+    """Markers grouped on a Web Mercator pixel grid at a zoom level, apart for each value of the columns `by`."""
     cx, cy = mercator_cell(F.col(X), F.col(Y), zoom, cell_px)
     return (
         located(points)
-        .groupBy(cx.alias("cell_x"), cy.alias("cell_y"))
+        .groupBy(*by, cx.alias("cell_x"), cy.alias("cell_y"))
         .agg(F.count(F.lit(1)).alias("event_count"), F.avg(Y).alias("center_lat"), F.avg(X).alias("center_lon"))
     )
 

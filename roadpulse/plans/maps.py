@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import geo
+from roadpulse.operators import geo, incidents
+from roadpulse.operators.map_filters import filtered_heat_layer
+from roadpulse.schema import MUNICIPALITY, TYPE
+from roadpulse.sources.table_store import VersionedTable
 from roadpulse.sources.tables import events
+from roadpulse.sources.workspace import stored, work_path
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,3 +50,26 @@ def approx_heavy_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of different keys with equal type, close in time and space."""
     return geo.near_duplicate_events(events(spark, tables_dir), max_seconds=600, max_metres=50.0)
+
+
+def filtered_map_layers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store markers, clusters and heat cells that can be filtered by municipality and type; return the heat cells."""
+    out_dir = out_dir or work_path(spark, "map-layers")
+    ev = events(spark, tables_dir)
+    geo.marker_labels(ev, MUNICIPALITY, TYPE).write.parquet(f"{out_dir}/markers")
+    geo.marker_clusters(ev, MUNICIPALITY, TYPE).write.parquet(f"{out_dir}/clusters")
+    filtered_heat_layer(ev).write.parquet(f"{out_dir}/heat_cells")
+    return spark.read.parquet(f"{out_dir}/heat_cells")
+
+
+def incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored event with the incident that it reports and that incident's number of reports."""
+    return incidents.incident_groups(events(spark, tables_dir))
+
+
+def municipality_gap_fill(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the events table with missing municipalities filled from the nearest event; return what was filled."""
+    ev = events(spark, tables_dir)
+    gaps = stored(incidents.municipality_gaps(ev), "municipality-gaps")
+    VersionedTable(spark, table_path or work_path(spark, "filled-events")).write(incidents.with_gaps_filled(ev, gaps))
+    return gaps

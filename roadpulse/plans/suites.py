@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators import geo, quality, reports, trends
+from roadpulse.operators.map_filters import filtered_heat_layer
+from roadpulse.schema import MUNICIPALITY, TYPE
 from roadpulse.sources.tables import events
 from roadpulse.sources.workspace import work_path
 
@@ -71,10 +73,10 @@ def dashboard_tables(ev: DataFrame, browse_rows: int = 1000, cube: DataFrame | N
         "timeline": reports.daily_counts(c),
         "row_browser": reports.browse_events(ev, browse_rows),
         "map_points": geo.map_points(ev),
-        "map_markers": geo.marker_labels(ev),
+        "map_markers": geo.marker_labels(ev, MUNICIPALITY, TYPE),
         "map_center": geo.map_center(ev),
-        "heat_layer": geo.heatmap_grid(ev),
-        "marker_clusters": geo.marker_clusters(ev),
+        "heat_layer": filtered_heat_layer(ev),
+        "marker_clusters": geo.marker_clusters(ev, MUNICIPALITY, TYPE),
     }
 
 

@@ -40,5 +40,10 @@ def feed_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_responses")
 
 
+def recheck_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features asked for again by key, after the regular requests."""
+    return read_table(spark, tables_dir, "recheck_features")
+
+
 def legacy_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "legacy_history")

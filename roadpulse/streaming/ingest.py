@@ -130,6 +130,20 @@ def batch_tag(query_id: str, batch_id: int) -> int:
     return int.from_bytes(hashlib.blake2b(f"{query_id}/{batch_id}".encode(), digest_size=7).digest())
 
 
+def restart_tag(spark: SparkSession, checkpoint_path: str) -> int | None:
+    """The tag of the last micro-batch begun, which a restart may run again; None before the first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_path, "offsets")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    begun = [int(name) for name in names if name.isdigit()]
+    return batch_tag(checkpoint_id(spark, checkpoint_path), max(begun)) if begun else None
+
+
+def checkpoint_id(spark: SparkSession, checkpoint_path: str) -> str:
+    """The text by which Spark tells a query's checkpoint from all others."""
+    return spark.read.text(f"{checkpoint_path.rstrip('/')}/metadata").first()[0]
+
+
 def upsert_batch(
     spark: SparkSession,
     documents: DataFrame,
@@ -198,8 +212,8 @@ def start_feed_stream(
 
     def each_batch(documents: DataFrame, batch_id: int) -> None:
         session = documents.sparkSession
-        query_id = session.read.text(f"{checkpoint_path.rstrip('/')}/metadata").first()[0]
-        upsert_batch(session, documents, base, table_path, batch_tag(query_id, batch_id), maintained)
+        tag = batch_tag(checkpoint_id(session, checkpoint_path), batch_id)
+        upsert_batch(session, documents, base, table_path, tag, maintained)
 
     writer = (
         landed_stream(spark, landing_dir, max_files_per_trigger, INGEST_GEOJSON_SCHEMA)
@@ -237,6 +251,7 @@ __all__ = [
     "daily_counts_maintained",
     "landed_stream",
     "municipality_counts_maintained",
+    "restart_tag",
     "start_feed_stream",
     "start_quarantine_stream",
     "upsert_batch",

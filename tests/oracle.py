@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["feed_responses", "feed_features", "event_snapshot", "legacy_history"]
+TABLES = ["feed_responses", "feed_features", "event_snapshot", "legacy_history", "recheck_features"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
