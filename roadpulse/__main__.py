@@ -16,9 +16,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from roadpulse.plans import feed, feed_audit, legacy, maps, reports, suites, trends
+from roadpulse.plans import feed, feed_audit, history, legacy, maps, reports, suites, trends
 
-JOB_MODULES = [reports, feed, feed_audit, maps, trends, legacy, suites]
+JOB_MODULES = [reports, feed, feed_audit, maps, trends, history, legacy, suites]
 
 
 def jobs() -> dict[str, Callable]:
