@@ -26,7 +26,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier document, or part of it, has."""
     cleaned = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
-    return cleaned.select("doc_id", "text", "n_sentences", "n_removed", "removed")
+    return cleaned.select("doc_id", "text", "n_sentences", "n_removed", "removed", "n_removed_words")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Removal of passages that repeat within and across documents, sentence by sentence.
+"""Removal of passages that repeat within and across documents.
 
 Runs of consecutive sentences are hashed at every position and matched over the whole
-corpus. Where a run was seen before, its sentences are taken out; the first copy stays.
+corpus, and so are longer passages at every word, wherever sentences begin. Where one was
+seen before, its words are taken out; the first copy stays.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from roadpulse.llm.words import TextChunk, hashed_spans, running_sums, text_chun
 
 #: Words that a run of sentences has at least. Shorter repeats are common phrases, not copies.
 RUN_WORDS = 25
-_NEW_COLUMNS = ["n_sentences", "n_removed", "removed"]
+#: Words from which a repeat counts as a copy even if it begins or ends inside a sentence.
+PASSAGE_WORDS = 50
+_NEW_COLUMNS = ["n_sentences", "n_removed", "removed", "n_removed_words"]
 
 
 def sentences(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -51,78 +54,163 @@ def sentence_runs(firsts: np.ndarray, rows: np.ndarray, n_words: int, run_words:
     return runs // max(n, 1), runs % max(n, 1)
 
 
-def _runs(run_words: int):
+def passages(sums: np.ndarray, per_row: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word of every run of `size` words inside one text, and the first word of its landmark.
+
+    The landmark is the run of half as many words in it that hashes lowest, the first of
+    equals. Equal passages have equal landmarks, and neighbouring ones mostly share theirs.
+    """
+    half, n = size // 2, int(per_row[-1])
+    if n < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    at = np.arange(n - half + 1)
+    marks = hashed_spans(sums, at, at + half)
+    width, low = 1, at
+    while width < size - half + 1:
+        step = min(width, size - half + 1 - width)
+        low = np.where(marks[low[:-step]] <= marks[low[step:]], low[:-step], low[step:])
+        width += step
+    row = np.repeat(np.arange(len(per_row) - 1), np.diff(per_row))
+    firsts = np.flatnonzero(row[: n - size + 1] == row[size - 1 :])
+    return firsts, low[firsts]
+
+
+def _landmarks(sums: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of landmarks, other than those of sentences with the same words."""
+    return ~hashed_spans(sums, at, at + size // 2)
+
+
+def _marked(marks: np.ndarray, ids: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(marks.view(np.int64)), pa.array(ids), pa.array(first.astype(np.int32)), pa.array(end.astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, names=["mark", "doc_id", "first", "end"])
+
+
+def _runs(run_words: int, passage_words: int):
+    """Runs of sentences by their words, and landmarks, whose end is 0."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for chunk in text_chunks(batch.column(1)):
                 starts, ends, firsts, rows = sentences(chunk)
+                per_row = chunk.per_row(starts)
                 a, b = sentence_runs(firsts, rows, len(starts), run_words)
                 sums = running_sums(chunk.hashes(starts, ends, lower=True))
-                marks = hashed_spans(sums, firsts[a], np.append(firsts, len(starts))[b + 1])
+                first, end = firsts[a], np.append(firsts, len(starts))[b + 1]
                 row = np.searchsorted(rows, a, "right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(marks.view(np.int64)), pa.array(ids[chunk.first + row]), pa.array((a - rows[row]).astype(np.int32)), pa.array((b - rows[row]).astype(np.int32))],
-                    names=["mark", "doc_id", "first", "last"],
-                )
+                yield _marked(hashed_spans(sums, first, end), ids[chunk.first + row], first - per_row[row], end - per_row[row])
+                at = np.unique(passages(sums, per_row, passage_words)[1])
+                row = np.searchsorted(per_row, at, "right") - 1
+                yield _marked(_landmarks(sums, at, passage_words), ids[chunk.first + row], at - per_row[row], np.zeros(len(at)))
 
     return run
 
 
-def without(text: bytes, cuts: list[int], removed: np.ndarray) -> str:
-    """`text` without its removed sentences; sentence i reaches from cuts[i] to cuts[i + 1]."""
-    return b"".join(text[a:b] for a, b, gone in zip(cuts[:-1], cuts[1:], removed, strict=True) if not gone).decode()
+def _passages(passage_words: int):
+    """The passages of each text that have one of the landmarks in the last column."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy()
+            for chunk in text_chunks(batch.column(1)):
+                starts, ends = chunk.words()
+                per_row = chunk.per_row(starts)
+                sums = running_sums(chunk.hashes(starts, ends, lower=True))
+                first, low = passages(sums, per_row, passage_words)
+                known = batch.column(2).slice(chunk.first, chunk.rows).flatten().to_numpy().view(np.uint64)
+                first = first[np.isin(_landmarks(sums, low, passage_words), known)]
+                row = np.searchsorted(per_row, first, "right") - 1
+                at = first - per_row[row]
+                yield _marked(hashed_spans(sums, first, first + passage_words), ids[chunk.first + row], at, at + passage_words)
+
+    return run
+
+
+def without(text: bytes, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray) -> str:
+    """`text` without the words that are gone, and without the white space after them.
+
+    Where the last words of a line go and others stay, the line keeps its end.
+    """
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])))).tolist()
+    kept, at = [], 0
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        cut, to = int(starts[a]) if a else 0, int(starts[b]) if b < len(starts) else len(text)
+        if a and b < len(starts) and b"\n" in text[ends[b - 1] : to] and b"\n" not in text[ends[a - 1] : cut]:
+            cut, to = int(ends[a - 1]), int(ends[b - 1])
+        kept.append(text[at:cut])
+        at = to
+    return b"".join([*kept, text[at:]]).decode()
 
 
 def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         at = batch.schema.get_field_index("text")
-        runs = batch.column(batch.num_columns - 1).to_pylist()
-        texts, counts, gone_counts, gone_lists = batch.column(at).to_pylist(), [], [], []
+        cuts = batch.column(batch.num_columns - 1)
+        texts, counts, gone_lists, gone_words = batch.column(at).to_pylist(), [], [], []
         for chunk in text_chunks(batch.column(at)):
-            starts, _, firsts, rows = sentences(chunk)
+            starts, ends, firsts, rows = sentences(chunk)
+            per_row = chunk.per_row(starts)
             for k in range(chunk.rows):
-                n, found = int(rows[k + 1] - rows[k]), runs[chunk.first + k]
-                removed = np.zeros(n, bool)
-                for r in found or ():
-                    removed[r["first"] : r["last"] + 1] = True
-                if found:
-                    a, b = int(chunk.bounds[k]), int(chunk.bounds[k + 1])
-                    cuts = [0, *(starts[firsts[rows[k] + 1 : rows[k + 1]]] - a).tolist(), b - a]
-                    texts[chunk.first + k] = without(chunk.data[a:b].tobytes(), cuts, removed)
-                counts.append(n)
-                gone_counts.append(int(removed.sum()))
-                gone_lists.append(np.flatnonzero(removed).tolist())
+                counts.append(int(rows[k + 1] - rows[k]))
+                gone_lists.append([])
+                gone_words.append(0)
+                found = cuts[chunk.first + k].values
+                a, b = int(per_row[k]), int(per_row[k + 1])
+                if found is None or a == b:
+                    continue
+                first, end = np.divmod(found.to_numpy(), 1 << 32)
+                change = np.bincount(first, minlength=b - a + 1) - np.bincount(end, minlength=b - a + 1)
+                gone = np.cumsum(change)[: b - a] > 0
+                low, high = int(chunk.bounds[k]), int(chunk.bounds[k + 1])
+                texts[chunk.first + k] = without(chunk.data[low:high].tobytes(), starts[a:b] - low, ends[a:b] - low, gone)
+                gone_lists[-1] = np.flatnonzero(np.logical_and.reduceat(gone, firsts[rows[k] : rows[k + 1]] - a)).tolist()
+                gone_words[-1] = int(gone.sum())
         columns = batch.columns[:-1]
         columns[at] = pa.array(texts, pa.string())
-        new = [pa.array(counts, pa.int32()), pa.array(gone_counts, pa.int32()), pa.array(gone_lists, pa.list_(pa.int32()))]
+        numbers = [pa.array(c, pa.int32()) for c in (counts, [len(g) for g in gone_lists], gone_words)]
+        new = [*numbers[:2], pa.array(gone_lists, pa.list_(pa.int32())), numbers[2]]
         yield pa.RecordBatch.from_arrays([*columns, *new], names=[*batch.schema.names[:-1], *_NEW_COLUMNS])
 
 
-def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """Take out sentences that belong to a run of sentences seen before in the corpus.
-
-    Every run of consecutive sentences with just enough sentences for `run_words` words is
-    hashed (A-Z as a-z, white space ignored); a sentence that long makes a run by itself.
-    Of equal runs the first by doc_id and position stays, and the sentences of all others
-    go, so at least one copy of every sentence remains. Returns all rows and columns of
-    `docs` (doc_id, text and any others) with the text cut and n_sentences (before the cut),
-    n_removed and removed (numbers of the sentences taken out, from 0); input columns of
-    these names are replaced. Null, empty and short texts stay as they are, as do rows
-    without a doc_id. Rows that repeat a doc_id count as one document. An empty table gives
-    no rows.
-    """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    runs = stored(map_arrow(texts, _runs(run_words), "mark long, doc_id long, first int, last int"), "runs")
+def _seen_before(runs: DataFrame, name: str) -> DataFrame:
+    """The stored `runs` whose mark occurs twice or more, with the place of its first copy as `origin`."""
     origin = F.min(F.struct("doc_id", "first")).alias("origin")
     repeated = runs.groupBy("mark").agg(origin, F.count("*").alias("n")).where("n > 1")
     # Read from storage, the join is free to split a passage that very many documents have.
-    repeated = stored(repeated.select("mark", "origin"), "repeated-runs")
-    later = runs.join(repeated, "mark").where(F.struct("doc_id", "first") > F.col("origin"))
-    cuts = later.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
+    return runs.join(stored(repeated.select("mark", "origin"), name), "mark")
+
+
+def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """Take out the words of passages seen before in the corpus.
+
+    A passage is every run of `passage_words` words, wherever it begins, and every run of
+    consecutive sentences with just enough sentences for `run_words` words; a sentence that
+    long makes a run by itself. Words are compared with A-Z as a-z, white space is ignored.
+    Of equal passages the first by doc_id and position stays, and the words of all others
+    go, so at least one copy of every word remains.
+
+    Passages at every word would be as many as words. So first only their landmarks are
+    matched (see `passages`), and then the passages whose landmark occurs twice.
+
+    Returns all rows and columns of `docs` (doc_id, text and any others) with the text cut
+    and n_sentences (before the cut), n_removed and removed (numbers of the sentences of
+    which no word is left, from 0) and n_removed_words; input columns of these names are
+    replaced. Null, empty and short texts stay as they are, as do rows without a doc_id.
+    Rows that repeat a doc_id count as one document. An empty table gives no rows.
+    """
+    schema = "mark long, doc_id long, first int, end int"
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    later = F.struct("doc_id", "first") > F.col("origin")
+    runs = stored(map_arrow(texts, _runs(run_words, passage_words), schema), "runs")
+    found = stored(_seen_before(runs, "repeated-runs").where((F.col("end") == 0) | later).drop("origin"), "found-runs")
+    landmarks = found.where("end = 0").groupBy("doc_id").agg(F.collect_set("mark").alias("landmarks"))
+    marked = texts.join(landmarks, "doc_id").select("doc_id", "text", "landmarks")
+    whole = stored(map_arrow(marked, _passages(passage_words), schema), "passages")
+    gone = found.where("end > 0").unionByName(_seen_before(whole, "repeated-passages").where(later).drop("origin"))
+    # First word and end in one number: long copies have a passage for every word.
+    cuts = gone.groupBy("doc_id").agg(F.collect_list(F.col("first") * F.lit(1 << 32) + F.col("end")).alias("cuts"))
 
     kept = docs.drop(*_NEW_COLUMNS)
     joined = kept.join(cuts.withColumnRenamed("doc_id", "removed_from"), kept.doc_id == F.col("removed_from"), "left")
-    schema = kept.schema.simpleString()[7:-1]
-    rows = joined.select(*(kept[c] for c in kept.columns), "removed")
-    return map_arrow(rows, _cleaned, f"{schema}, n_sentences int, n_removed int, removed array<int>")
+    rows = joined.select(*(kept[c] for c in kept.columns), "cuts")
+    return map_arrow(rows, _cleaned, f"{kept.schema.simpleString()[7:-1]}, n_sentences int, n_removed int, removed array<int>, n_removed_words int")

@@ -94,6 +94,37 @@ def test_repeated_passages_leave_one_copy(spark):
     assert got[3].text == "" and got[3].n_removed == got[3].n_sentences == 6
 
 
+def test_repeated_passages_inside_sentences_go_whole(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("aeioulmnrst", k=4)) for _ in range(3000)]
+
+    def text(n):
+        return [w + "." * (rng.random() < 0.05) for w in rng.choices(vocabulary, k=n)]
+
+    source, loop = text(400), text(7)
+    rows = [source]
+    for n in (49, 50, 53, 53, 120, 200):
+        at = rng.randrange(200)
+        rows.append([*text(30), *source[at : at + n], *text(30)])
+    rows += [text(20) + loop * 12, rows[3][20:90] + text(5)]
+    seen, expected = set(), []
+    for words_ in rows:  # sentences are longer than the corpus here, so that only the longer passages count
+        gone = set()
+        for k in range(len(words_) - 49):
+            passage = tuple(words_[k : k + 50])
+            gone |= set(range(k, k + 50)) if passage in seen else set()
+            seen.add(passage)
+        expected.append([w for i, w in enumerate(words_) if i not in gone])
+    df = spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r for r in remove_repeated_passages(df, run_words=10_000).collect()}
+    assert [got[i].text.split() for i in range(len(rows))] == expected
+    assert [got[i].n_removed_words for i in range(7)] == [0, 0, 50, 53, 53, 120, 200]
+
+    passage = " ".join(source[:53])
+    df = spark.createDataFrame([(1, passage), (2, f"It said {passage}\nNext line.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_passages(df).collect()} == {1: passage, 2: "It said\nNext line."}
+
+
 def test_packing_keeps_every_token_in_gapless_sequences(docs, texts, tokenizer):
     reference = Tokenizer.from_file(tokenizer)
     rows = pack_documents(docs, tokenizer, capacity=256).collect()
