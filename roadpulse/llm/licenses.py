@@ -84,7 +84,7 @@ class NoticeIndex:
         words, found, used = _WORD.findall(block.lower()), [], set()
         for saving, (name, notice, _) in sorted(zip(savings, self.known, strict=True), key=lambda x: -x[0]):
             if saving < LEAST_SAVING and len(words) < 2 * len(notice):
-                break
+                continue
             # In a long block one notice saves little; its words still decide.
             pairs = [m for m in SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if m.size]
             if not pairs:

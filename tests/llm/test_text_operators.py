@@ -214,6 +214,13 @@ def test_licences_are_told_apart_by_their_wording(spark):
     assert sorted((r.doc_id, r.line, r.licence) for r in got) == [(1, 1, "CC-BY-NC-4.0"), (2, 0, "Apache-2.0"), (4, 0, "GPL-2.0")]
 
 
+def test_short_licence_notice_in_a_long_line(spark):
+    before = "This program is free to watch, and you can redistribute it under the terms of the station, as published by the society in the spring programme."
+    after = "Ask at the desk for either version of the leaflet, or at any later date by letter, and the staff will gladly send you one at no cost."
+    df = spark.createDataFrame([(1, f"{before} Released under the MIT License. {after}")], "doc_id long, text string")
+    assert [(r.doc_id, r.line, r.licence) for r in scan_licences(df).collect()] == [(1, 0, "MIT")]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(name, kind, uri, day, tag=None, body=None, **more):
         headers = [(k, v) for k, v in {"ETag": tag, "Content-Length": str(day), **more}.items() if v]
