@@ -1,12 +1,13 @@
 """Licence notices in texts, found by how well known notices help to compress them.
 
-A block of text that repeats a notice shrinks to almost nothing when the compressor may
-look the notice up. The notice that saves most is then compared word by word.
+A text that repeats a notice shrinks to almost nothing when the compressor may look the
+notice up. The notices are compared word by word in the order of what they save.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping
 from difflib import SequenceMatcher
 
@@ -40,28 +41,58 @@ NOTICES = {
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }
-#: A line that may belong to a notice has one of these.
+#: Every notice has one of these.
 CUES = r"(?i)licen[cs]e|copyright|permission|permitted|redistribut|free software|apache\.org"
-#: Share of its size that a block must lose, and of the notice's words that it must have.
+#: Share of its size that a copy of a notice must lose, and of the notice's words that it must have.
 LEAST_SAVING = 0.3
 LEAST_WORDS = 0.8
 #: Words that tell licences apart: a notice that differs in one of them is another licence.
 _TELLING = re.compile(r"\d|^(by|nc|sa|nd|mit|bsd|gnu|apache|mozilla|lesser|affero|noncommercial|sharealike|noderivatives)$")
-_WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
+_WORD = re.compile(r"[A-Za-z]+|\d+(?:\.\d+)*")
 
 
-def blocks(text: str, cue: re.Pattern[str]) -> Iterator[tuple[int, str]]:
-    """Runs of lines that have a cue, at most one line apart, with the number of their first line."""
-    lines = text.split("\n")
+def _words(text: str) -> list[str]:
+    return [w.lower() for w in _WORD.findall(text)]
+
+
+def blocks(text: str, cue: re.Pattern[str], reach: int) -> Iterator[tuple[int, int]]:
+    """Start and end of the parts of a text that lie within `reach` words of a cue."""
+    spans = [m.span() for m in _WORD.finditer(text)]
+    ends = [end for _, end in spans]
     first = last = None
-    for at in (i for i, line in enumerate(lines) if cue.search(line)):
-        if first is not None and at - last > 2:
-            yield first, "\n".join(lines[first : last + 1])
+    for m in cue.finditer(text):
+        at = bisect_right(ends, m.start())
+        low, high = max(at - reach, 0), min(at + reach, len(spans) - 1)
+        if first is not None and low > last:
+            yield spans[first][0], spans[last][1]
             first = None
-        first = at if first is None else first
-        last = at
+        first = low if first is None else first
+        last = high
     if first is not None:
-        yield first, "\n".join(lines[first : last + 1])
+        yield spans[first][0], spans[last][1]
+
+
+def _copies(notice: list[str], words: list[str | None]) -> Iterator[tuple[int, int, list[str], list[str]]]:
+    """Each copy of a notice among `words`: first word, end, words missing and words put in between."""
+    left, spare = list(words), int((1 - LEAST_WORDS) * len(notice))
+    while True:
+        m = SequenceMatcher(None, notice, left, autojunk=False).find_longest_match()
+        if m.size < max(2, len(notice) // 5):
+            return
+        low = max(m.b - m.a - spare, 0)
+        near = left[low : m.b - m.a + len(notice) + spare]
+        pairs = [p for p in SequenceMatcher(None, notice, near, autojunk=False).get_matching_blocks() if p.size]
+        start, end = pairs[0].b, pairs[-1].b + pairs[-1].size
+        in_notice = {i for p in pairs for i in range(p.a, p.a + p.size)}
+        in_text = {i for p in pairs for i in range(p.b, p.b + p.size)}
+        missing = [w for i, w in enumerate(notice) if i not in in_notice]
+        added = [near[i] for i in range(start, end) if i not in in_text]
+        alike = len(in_notice) >= LEAST_WORDS * len(notice) and len(added) <= spare
+        if alike and None not in added and not any(map(_TELLING.search, missing + added)):
+            yield low + start, low + end, missing, added
+            left[low + start : low + end] = [None] * (end - start)
+        else:
+            left[m.b : m.b + m.size] = [None] * m.size
 
 
 class NoticeIndex:
@@ -74,31 +105,30 @@ class NoticeIndex:
             for text in texts:
                 content = " ".join(text.lower().split()).encode()
                 raw = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.known.append((name, _WORD.findall(text.lower()), zstandard.ZstdCompressor(level=19, dict_data=raw)))
-
-    def licences(self, block: str) -> list[tuple[str, float, list[str], list[str]]]:
-        """The licences that a block names: name, saving, words missing from the notice, words put in between."""
-        content = " ".join(block.lower().split()).encode()
-        size = len(self.plain.compress(content))
-        savings = [1 - len(known.compress(content)) / size for _, _, known in self.known]
-        words, found, used = _WORD.findall(block.lower()), [], set()
-        for saving, (name, notice, _) in sorted(zip(savings, self.known, strict=True), key=lambda x: -x[0]):
-            if saving < LEAST_SAVING and len(words) < 2 * len(notice):
-                continue
-            # In a long block one notice saves little; its words still decide.
-            pairs = [m for m in SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if m.size]
-            if not pairs:
-                continue
-            start, end = pairs[0].b, pairs[-1].b + pairs[-1].size
-            in_notice = {i for m in pairs for i in range(m.a, m.a + m.size)}
-            in_block = {i for m in pairs for i in range(m.b, m.b + m.size)}
-            missing = [w for i, w in enumerate(notice) if i not in in_notice]
-            added = [words[i] for i in range(start, end) if i not in in_block]
-            alike = len(in_notice) >= LEAST_WORDS * len(notice) and len(added) <= (1 - LEAST_WORDS) * len(notice)
-            if alike and not used & in_block and not any(map(_TELLING.search, missing + added)):
-                used |= in_block
-                found.append((name, saving, missing, added))
-        return found
+                self.known.append((name, _words(text), zstandard.ZstdCompressor(level=19, dict_data=raw)))
+        #: A notice with a cue anywhere in it, and with words put in, lies within so many words of the cue.
+        self.reach = max((len(notice) for _, notice, _ in self.known), default=0) * 6 // 5 + 1
+
+    def saving(self, text: str, known: zstandard.ZstdCompressor) -> float:
+        """Share of its compressed size that a text loses when the compressor knows the notice."""
+        content = " ".join(text.lower().split()).encode()
+        return 1 - len(known.compress(content)) / len(self.plain.compress(content))
+
+    def licences(self, block: str) -> list[tuple[int, int, str, float, list[str], list[str]]]:
+        """The notices in a block: start, end, name, saving, words missing from the notice, words put in between."""
+        spans = [m.span() for m in _WORD.finditer(block)]
+        words: list[str | None] = list(_words(block))
+        there, found = set(words), []
+        # A notice that lacks too many words here, or one that tells licences apart, need not be tried.
+        likely = [k for k in self.known if sum(w in there for w in k[1]) >= LEAST_WORDS * len(k[1]) and not any(_TELLING.search(w) for w in k[1] if w not in there)]
+        for _, (name, notice, known) in sorted(((self.saving(block, k[2]), k) for k in likely), key=lambda x: -x[0]):
+            for first, end, missing, added in _copies(notice, words):
+                start, stop = spans[first][0], spans[end - 1][1]
+                saving = self.saving(block[start:stop], known)
+                if saving >= LEAST_SAVING:
+                    words[first:end] = [None] * (end - first)
+                    found.append((start, stop, name, saving, missing, added))
+        return sorted(found, key=lambda x: x[0])
 
 
 _FOUND = pa.schema(
@@ -112,12 +142,16 @@ def _scanned(notices: Mapping[str, list[str]]):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for line, block in blocks(text.as_py(), cue):
+                text = text.as_py()
+                for at, end in blocks(text, cue, index.reach):
+                    block = text[at:end]
                     if block not in seen:
                         if len(seen) >= 10_000:
                             seen.clear()
                         seen[block] = index.licences(block)
-                    rows += [(doc_id, line, block, *found) for found in seen[block]]
+                    for start, stop, *found in seen[block]:
+                        first, last = text.rfind("\n", 0, at + start) + 1, text.find("\n", at + stop)
+                        rows.append((doc_id, text.count("\n", 0, first), text[first : last if last >= 0 else None], *found))
             columns = zip(*rows, strict=True) if rows else [[]] * len(_FOUND)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _FOUND.types, strict=True)], schema=_FOUND)
 
@@ -127,14 +161,15 @@ def _scanned(notices: Mapping[str, list[str]]):
 def scan_licences(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES) -> DataFrame:
     """Find the licence notices in `docs` (doc_id, text; other columns are ignored).
 
-    Candidates are blocks of lines with a word that notices use (CUES). Each is compressed
-    once by itself and once for each notice, which the compressor may refer to. The notices
-    are tried in the order of what they save, and confirmed by their wording: most words
-    are there, in order, and none differs that tells licences apart, such as a version.
+    Candidates are the surroundings of words that notices use (CUES), wide enough for the
+    longest notice however its lines are broken. Each is compressed once by itself and once
+    for each likely notice, which the compressor may refer to. The notices are tried in the
+    order of what they save, and confirmed by their wording: most words are there, in order,
+    and none differs that tells licences apart, such as a version.
 
-    Returns a row for each notice found: doc_id, line (of the block, from 0), block, licence,
-    saving (share of the compressed size), missing (words of the notice that the block
-    lacks) and added (words in between). Texts that are null, empty or without a notice
+    Returns a row for each notice found: doc_id, line (its first, from 0), block (its lines),
+    licence, saving (share of its compressed size), missing (words of the notice that the
+    text lacks) and added (words in between). Texts that are null, empty or without a notice
     give no row; repeated rows give theirs again.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("text").rlike(CUES))

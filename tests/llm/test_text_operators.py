@@ -214,6 +214,20 @@ def test_licences_are_told_apart_by_their_wording(spark):
     assert sorted((r.doc_id, r.line, r.licence) for r in got) == [(1, 1, "CC-BY-NC-4.0"), (2, 0, "Apache-2.0"), (4, 0, "GPL-2.0")]
 
 
+def test_licence_notices_over_several_lines(spark):
+    mit = '''Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:'''
+    narrow = mit.replace(" ", "\n# ")
+    rows = [(1, f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{mit}"), (2, narrow), (3, f"{mit}\n\n{mit}\nLicensed under CC BY 4.0.\nLicensed under CC BY 4.0.")]
+    got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.licence) for r in got) == [(1, 4, "MIT"), (2, 0, "MIT"), (3, 0, "MIT"), (3, 7, "MIT"), (3, 13, "CC-BY-4.0"), (3, 14, "CC-BY-4.0")]
+    assert next(r.block for r in got if r.doc_id == 1) == "\n".join(mit.split("\n")[:5])
+
+
 def test_short_licence_notice_in_a_long_line(spark):
     before = "This program is free to watch, and you can redistribute it under the terms of the station, as published by the society in the spring programme."
     after = "Ask at the desk for either version of the leaflet, or at any later date by letter, and the staff will gladly send you one at no cost."
