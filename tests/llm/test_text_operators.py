@@ -228,6 +228,15 @@ furnished to do so, subject to the following conditions:'''
     assert next(r.block for r in got if r.doc_id == 1) == "\n".join(mit.split("\n")[:5])
 
 
+def test_gpl_headers_are_told_apart_by_version(spark):
+    header = '''/* This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version {}
+ * of the License, or (at your option) any later version. */'''
+    df = spark.createDataFrame([(n, header.format(n)) for n in (1, 2, 3)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.licence) for r in scan_licences(df).collect()) == [(2, "GPL-2.0"), (3, "GPL-3.0")]
+
+
 def test_short_licence_notice_in_a_long_line(spark):
     before = "This program is free to watch, and you can redistribute it under the terms of the station, as published by the society in the spring programme."
     after = "Ask at the desk for either version of the leaflet, or at any later date by letter, and the staff will gladly send you one at no cost."
