@@ -79,7 +79,10 @@ class TextChunk:
 
     def spans(self, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every maximal run without a byte marked in `breaks`, inside one text."""
-        inside = ~breaks[self.data]
+        return self.runs(~breaks[self.data])
+
+    def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every maximal run of bytes that are `inside`, within one text."""
         cut = np.zeros(len(inside) + 1, bool)
         cut[self.bounds] = True
         before = np.concatenate(([False], inside))
