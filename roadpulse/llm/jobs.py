@@ -13,6 +13,7 @@ from roadpulse.llm.nearest import nearest_neighbours
 from roadpulse.llm.packing import pack_documents
 from roadpulse.llm.quality_votes import quality_by_votes
 from roadpulse.llm.repeated_passages import remove_repeated_passages
+from roadpulse.llm.repeats import remove_repeats
 from roadpulse.llm.source_mix import plan_mix
 from roadpulse.llm.toxicity import SAMPLE_DOCUMENTS, fit_toxicity, score_toxicity
 from roadpulse.sources.tables import read_table
@@ -29,6 +30,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return cleaned.select("doc_id", "text", "n_sentences", "n_removed", "removed", "n_removed_words")
 
 
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without any string of 200 bytes that stands somewhere else too."""
+    cut = remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its place in training sequences of 4096 tokens."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
