@@ -25,6 +25,8 @@ LETTERS = np.array([*range(97, 123), *range(0xC0, 0x100)], np.uint32)
 LONG_WORD = 40
 #: Bytes of all filters together, enough for 40 million words.
 FILTER_BYTES = 128 << 20
+#: Words whose edits one task generates, some 500 for each word.
+WORDS_PER_TASK = 20_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 _LETTER_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
@@ -161,7 +163,9 @@ def neighbours(words: DataFrame) -> DataFrame:
     hashes = stored(map_arrow(words.select("word"), _hashed, "shard int, hash long"), "word-hashes")
     sizes = {r["shard"]: r["count"] for r in hashes.groupBy("shard").count().collect()}
     filters = words.sparkSession.sparkContext.broadcast(build_filters(hashes, sizes, FILTER_BYTES))
-    edits = map_arrow(words.select("word", "n"), _edited(filters), "word string, n long, edit string")
+    # A few megabytes of words have very many edits, so they are dealt to more tasks than their size asks for.
+    dealt = words.select("word", "n").repartition(max(1, sum(sizes.values()) // WORDS_PER_TASK))
+    edits = map_arrow(dealt, _edited(filters), "word string, n long, edit string")
     known = words.select(F.col("word").alias("edit"), F.col("n").alias("edit_n"))
     pairs = edits.join(known, "edit").select(
         F.explode(
