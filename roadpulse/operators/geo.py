@@ -87,6 +87,35 @@ def marker_clusters(points: DataFrame, *by: str, zoom: int = 11, cell_px: int =
     )
 
 
+def marker_cluster_pyramid(points: DataFrame, finest_zoom: int = 18, cell_px: int = 80) -> DataFrame:
+    """The clusters of `marker_clusters` at every zoom level from 0 to `finest_zoom`, with the area that each covers.
+
+    A cell's four quarters are cells of the next zoom level. So events are read and grouped
+    once, by the finest cells, and every coarser level is summed from those. A cluster of one
+    event carries its key, so that a map can draw it as a plain marker.
+    """
+    cx, cy = mercator_cell(F.col(X), F.col(Y), finest_zoom, cell_px)
+    sums = {"event_count": F.sum, "sum_lat": F.sum, "sum_lon": F.sum, "south": F.min, "north": F.max, "west": F.min, "east": F.max, "first_key": F.min}
+    one = located(points).select(
+        cx.alias("cell_x"), cy.alias("cell_y"), F.lit(1).cast("long").alias("event_count"),
+        *[F.col(Y).alias(c) for c in ("sum_lat", "south", "north")], *[F.col(X).alias(c) for c in ("sum_lon", "west", "east")], F.col(KEY).alias("first_key"),
+    )
+    finest = one.groupBy("cell_x", "cell_y").agg(*[f(c).alias(c) for c, f in sums.items()])
+    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(finest_zoom))))
+    # Shifting also halves cells left of the map downwards.
+    cell = [F.expr(f"shiftright({c}, {finest_zoom} - zoom)").alias(c) for c in ("cell_x", "cell_y")]
+    return (
+        levels.select("zoom", *cell, *sums)
+        .groupBy("zoom", "cell_x", "cell_y")
+        .agg(*[f(c).alias(c) for c, f in sums.items()])
+        .select(
+            "zoom", "cell_x", "cell_y", "event_count",
+            (F.col("sum_lat") / F.col("event_count")).alias("center_lat"), (F.col("sum_lon") / F.col("event_count")).alias("center_lon"),
+            "south", "north", "west", "east", F.when(F.col("event_count") == 1, F.col("first_key")).alias("single_key"),
+        )
+    )
+
+
 def hotspot_regions(points: DataFrame, min_events: int = 25, cell_deg: float = HEAT_CELL_DEG) -> DataFrame:
     """Connected regions of dense grid cells (eight-neighbour adjacency).
 
@@ -248,6 +277,13 @@ MARKER_CLUSTERS_SQL = (
     "CAST(count(*) AS BIGINT) AS event_count, avg(y) AS center_lat, avg(x) AS center_lon "
     "FROM event_snapshot WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY 1, 2"
 )
+MARKER_CLUSTER_PYRAMID_SQL = (
+    "WITH e AS (SELECT *, (x + 180) / 360 AS u, (1 - ln(tan(pi() / 4 + radians(least(greatest(y, -85.05), 85.05)) / 2)) / pi()) / 2 AS v "
+    "FROM event_snapshot WHERE x IS NOT NULL AND y IS NOT NULL) "
+    "SELECT CAST(z AS INTEGER) AS zoom, CAST(floor(u * (256 * (1 << z) / 80)) AS BIGINT) AS cell_x, CAST(floor(v * (256 * (1 << z) / 80)) AS BIGINT) AS cell_y, "
+    "CAST(count(*) AS BIGINT) AS event_count, avg(y) AS center_lat, avg(x) AS center_lon, min(y) AS south, max(y) AS north, min(x) AS west, max(x) AS east, "
+    "CASE WHEN count(*) = 1 THEN min(unique_identifier) END AS single_key FROM e, range(19) r(z) GROUP BY 1, 2, 3"
+)
 MARKER_LABELS_SQL = (
     "SELECT unique_identifier, y AS lat, x AS lon, '<b>' || coalesce(road_safety_occurrence_type, '') || '</b><br>' || "
     "coalesce(strftime(occurrence_date AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), '') AS popup_text "

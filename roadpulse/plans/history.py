@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.time import utc_date
 from roadpulse.operators import history
-from roadpulse.operators.merge import latest_per_key, merge_by_key
+from roadpulse.operators.merge import latest_per_key
 from roadpulse.sources.table_store import NO_TAG, VersionedTable
 from roadpulse.sources.tables import events, feed_features, feed_responses, legacy_history, recheck_features
 from roadpulse.sources.workspace import stored, work_path
@@ -54,7 +54,7 @@ def table_version_expiry(spark: SparkSession, tables_dir: str, keep: int = 3) ->
     table.write(events(spark, tables_dir))
     for (month,) in batches.select("month").distinct().orderBy("month").collect():
         batch = batches.where(F.col("month") == F.lit(month))
-        table.write(merge_by_key(table.read(), batch), tag=month.year * 100 + month.month)
+        table.upsert(batch, tag=month.year * 100 + month.month, always=True)
     table.expire(keep)
     left = [
         table.read(v).agg(F.count("*").alias("row_count")).select(

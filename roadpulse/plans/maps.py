@@ -37,6 +37,11 @@ def marker_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return geo.marker_clusters(events(spark, tables_dir), zoom=11, cell_px=80)
 
 
+def marker_cluster_pyramid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marker clusters for every zoom level of a map, from one pass over the events."""
+    return geo.marker_cluster_pyramid(events(spark, tables_dir))
+
+
 def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected regions of dense grid cells (eight-neighbour adjacency)."""
     return geo.hotspot_regions(events(spark, tables_dir), min_events=25)

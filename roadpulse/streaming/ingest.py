@@ -13,8 +13,8 @@ tagged with the table version that they describe. One that lags behind by
 more than the current batch, for instance after a batch run, is counted anew.
 Progress is kept in the query's checkpoint folder.
 
-Files must land in name order (names sort in fetch order); within a
-micro-batch the last arrival is chosen by (file name, position).
+File names sort in fetch order. The table knows which response each row came from, so a
+response that lands late cannot undo a newer row.
 """
 
 from __future__ import annotations
@@ -29,14 +29,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from roadpulse.functions.time import utc_date
-from roadpulse.operators.merge import latest_per_key, merge_by_key
+from roadpulse.operators.merge import latest_per_key
 from roadpulse.operators.normalize import canonical_features
 from roadpulse.schema import (
     DATE,
     EVENT_COLUMNS,
     GEOJSON_SCHEMA,
     INGEST_GEOJSON_SCHEMA,
-    KEY,
     MUNICIPALITY,
     QUARANTINE_GEOJSON_SCHEMA,
 )
@@ -151,6 +150,7 @@ def upsert_batch(
     table_path: str,
     tag: int,
     maintained: list[MaintainedCount],
+    stream: str | None = None,
 ) -> None:
     """Apply one micro-batch of landed documents to the table and its aggregates.
 
@@ -158,25 +158,16 @@ def upsert_batch(
     had not reached are counted anew.
     """
     canonical = canonical_features(explode_features(documents, base))
-    batch = latest_per_key(canonical).persist()
-    try:
-        if batch.isEmpty():
-            return
-        table = VersionedTable(spark, table_path)
-        if tag not in [v.tag for v in table.versions()]:
-            before = table.latest()
-            after = table.write(merge_by_key(table.read(before), batch), tag=tag)
-            if maintained:
-                replaced = table.read(before).join(batch.select(KEY), KEY, "left_semi")
-                signed = [rows.select(*EVENT_COLUMNS, F.lit(sign).alias("_sign")) for rows, sign in ((batch, 1), (replaced, -1))]
-                change = signed[0].unionByName(signed[1]).persist()
-                for count in maintained:
-                    count.apply(spark, change, before, after)
-                change.unpersist()
-        for count in maintained:
-            count.recount(spark, table)
-    finally:
-        batch.unpersist()
+    table = VersionedTable(spark, table_path)
+    if tag not in [v.tag for v in table.versions()]:
+        changed = table.upsert(latest_per_key(canonical, with_order=True), tag=tag, stream=stream)
+        if changed and maintained:
+            replaced = changed.rows.where("old IS NOT NULL").select("old.*")
+            signed = [rows.select(*EVENT_COLUMNS, F.lit(sign).alias("_sign")) for rows, sign in ((changed.rows, 1), (replaced, -1))]
+            for count in maintained:
+                count.apply(spark, signed[0].unionByName(signed[1]), changed.before, changed.after)
+    for count in maintained:
+        count.recount(spark, table)
 
 
 def start_feed_stream(
@@ -197,8 +188,7 @@ def start_feed_stream(
     counted from the current table when absent or out of date. With ``available_now``
     the query processes the files present and stops; a restart resumes from
     ``checkpoint_path`` and sees only files not yet processed. Otherwise a
-    micro-batch starts every ``interval``; each rewrites the table, so the
-    interval should grow with it.
+    micro-batch starts every ``interval``; each rewrites the months that it changes.
     """
     maintained = maintained or []
     table = VersionedTable(spark, table_path)
@@ -212,8 +202,8 @@ def start_feed_stream(
 
     def each_batch(documents: DataFrame, batch_id: int) -> None:
         session = documents.sparkSession
-        tag = batch_tag(checkpoint_id(session, checkpoint_path), batch_id)
-        upsert_batch(session, documents, base, table_path, tag, maintained)
+        stream = checkpoint_id(session, checkpoint_path)
+        upsert_batch(session, documents, base, table_path, batch_tag(stream, batch_id), maintained, stream)
 
     writer = (
         landed_stream(spark, landing_dir, max_files_per_trigger, INGEST_GEOJSON_SCHEMA)

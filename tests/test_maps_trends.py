@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -303,3 +304,33 @@ def test_a_long_line_of_cells_is_one_region(spark):
     points = spark.createDataFrame([c for c in cells for _ in range(3)], "x double, y double")
     got = sorted((r.n_cells, r.event_count) for r in hotspot_regions(points, min_events=3).collect())
     assert got == [(1, 3), (50, 150)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cluster_pyramid_matches_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    if not os.path.isdir(path):
+        pytest.skip("folder absent")
+    rows = duck_rows(path, geo.MARKER_CLUSTER_PYRAMID_SQL)
+    expected = {r[:3]: r[3:] for r in rows}
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in maps.marker_cluster_pyramid(spark, path).collect()}
+    assert got.keys() == expected.keys()
+    for cell, (count, lat, lon, *rest) in got.items():  # means of equal sums may differ in their last digit
+        assert [count, *rest] == [expected[cell][0], *expected[cell][3:]] and (lat, lon) == pytest.approx(expected[cell][1:3])
+
+
+def test_cluster_levels_sum_up(spark, sf001):
+    pyramid = maps.marker_cluster_pyramid(spark, sf001).cache()
+    located = geo.located(maps.events(spark, sf001)).count()
+    assert {(r.zoom, r.n) for r in pyramid.groupBy("zoom").agg(F.sum("event_count").alias("n")).collect()} == {(z, located) for z in range(19)}
+    cells = {(r.zoom, r.cell_x, r.cell_y): r for r in pyramid.collect()}
+    below = {}
+    for (zoom, x, y), r in cells.items():
+        below.setdefault((zoom - 1, x >> 1, y >> 1), []).append(r)
+    for cell, r in cells.items():
+        if cell[0] < 18:
+            inner = below[cell]
+            assert r.event_count == sum(i.event_count for i in inner) and (r.south, r.east) == (min(i.south for i in inner), max(i.east for i in inner))
+        assert (r.single_key is None) == (r.event_count > 1)
+    at_11 = {(r.cell_x, r.cell_y): r.event_count for r in maps.marker_clusters(spark, sf001).collect()}
+    assert at_11 == {(x, y): r.event_count for (zoom, x, y), r in cells.items() if zoom == 11}

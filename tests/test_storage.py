@@ -42,8 +42,7 @@ def test_create_is_harmless_twice_and_never_overwrites(spark, scratch_dir):
 
 def test_failed_write_leaves_previous_version_readable(spark, scratch_dir):
     path = f"{scratch_dir}/t"
-    # Without clustering, the failure comes when files are being written, and leaves some behind.
-    table = VersionedTable(spark, path, cluster_by=[])
+    table = VersionedTable(spark, path)
     good = spark.createDataFrame([("K1",) + (None,) * 9], EVENT_SCHEMA)
     table.write(good)
     failing = good.withColumn(
@@ -51,6 +50,9 @@ def test_failed_write_leaves_previous_version_readable(spark, scratch_dir):
     )
     with pytest.raises(Exception):
         table.write(failing)
+    same_rows(table.read(), good)
+    # All files of a version, but not the list of its parts, which is written last.
+    good.withColumn("part", F.lit("2024-01")).write.partitionBy("part").parquet(f"{path}/v000001")
     assert len(os.listdir(path)) == 2
     same_rows(table.read(), good)
     table.write(good.withColumn("municipality", F.lit("M")))
@@ -76,6 +78,40 @@ def test_upsert_replay_changes_nothing(spark, sf0001, scratch_dir):
     assert once.select("unique_identifier").distinct().count() == once.count()
 
 
+def _event(key, month, municipality=None):
+    return (key, dt.datetime(2024, month, 3), None, None, municipality, None, None, None, None, None)
+
+
+def test_upsert_rewrites_only_the_months_that_change(spark, scratch_dir):
+    table = VersionedTable(spark, f"{scratch_dir}/t")
+    first = table.write(spark.createDataFrame([_event("A", 1), _event("B", 2), _event("C", 3), ("D",) + (None,) * 9], EVENT_SCHEMA))
+    batch = spark.createDataFrame([_event("B", 2, "M"), _event("A", 1)], EVENT_SCHEMA)
+    second = table.upsert(batch).after
+    before, after = table.parts(first), table.parts(second)
+    assert set(before) == {"2024-01", "2024-02", "2024-03", "undated"}
+    assert {p for p in after if after[p] != before[p]} == {"2024-02"}
+    assert table.upsert(batch) is None and table.latest() == second
+    # An event moves to another month and leaves its own empty.
+    third = table.upsert(spark.createDataFrame([_event("C", 1)], EVENT_SCHEMA)).after
+    assert set(table.parts(third)) == {"2024-01", "2024-02", "undated"}
+    assert {(r.unique_identifier, r.municipality) for r in table.read().collect()} == {("A", None), ("B", "M"), ("C", None), ("D", None)}
+    assert table.read(first).count() == 4 and table.read(first).where("municipality = 'M'").isEmpty()
+
+    # Another run sees what could go, but deletes nothing that it did not write.
+    other = VersionedTable(spark, f"{scratch_dir}/t")
+    assert other.expire(1) == [] and len(other.versions()) == 3
+    assert [os.path.relpath(f, table.path) for f in other.removable(1)] == [f"v000000/part=2024-{m}" for m in ("01", "02", "03")]
+    assert table.expire(1) == [first, second] and len(table.versions()) == 1
+    assert table.read().count() == 4 and other.removable(1) == []
+
+
+def test_versions_that_streams_need_stay(spark, scratch_dir):
+    table = VersionedTable(spark, f"{scratch_dir}/t")
+    for n, stream in enumerate(["one", "one", "two", None, None]):
+        table.write(spark.createDataFrame([_event(str(n), 1)], EVENT_SCHEMA), tag=n, stream=stream)
+    assert [v.tag for v in table.expire(1)] == [0, 3] and [v.tag for v in table.versions()] == [1, 2, 4]
+
+
 # ---------------------------------------------------------------- landed GeoJSON
 
 
@@ -128,6 +164,16 @@ def test_daily_run_counts_keyed_features_and_skips_empty_pulls(spark, scratch_di
     assert rows["A"].occurrence_date == dt.datetime(2024, 1, 5) and rows["A"].x == -79.5
 
 
+def test_a_response_that_lands_late_cannot_undo_newer_rows(spark, scratch_dir):
+    pages = [_land(scratch_dir, f"page_00{k}.geojson", {"type": "FeatureCollection", "features": [_feature("A", municipality=f"M{k}"), _feature(f"K{k}")]}) for k in range(2)]
+    table = VersionedTable(spark, f"{scratch_dir}/events")
+    for page in reversed(pages):
+        assert ingest_landed_files(spark, page, scratch_dir, table.path) == 2
+    assert {r.unique_identifier: r.municipality for r in table.read().collect()} == {"A": "M1", "K0": "M1", "K1": "M1"}
+    latest = table.latest()
+    assert ingest_landed_files(spark, pages[0], scratch_dir, table.path) == 2 and table.latest() == latest
+
+
 def test_keyless_features_still_create_the_table(spark, scratch_dir):
     table_path = f"{scratch_dir}/events"
     _land(scratch_dir, "page_000_00.geojson", {"type": "FeatureCollection", "features": [_feature(None)]})
@@ -315,7 +361,7 @@ def test_table_versions_are_clustered_by_date_inside_each_file(spark, sf001, scr
 
     table = VersionedTable(spark, f"{scratch_dir}/t")
     version = table.write(events(spark, sf001).repartition(4))
-    files = glob.glob(os.path.join(version.path, "*.parquet"))
+    files = glob.glob(os.path.join(version.path, "*", "*.parquet"))
     assert files
     for f in files:
         dates = [d for d in pq.read_table(f, columns=["occurrence_date"]).column(0).to_pylist() if d is not None]
