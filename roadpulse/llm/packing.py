@@ -17,23 +17,26 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadpulse.llm.storage import map_arrow
+from roadpulse.llm.words import TextChunk, text_chunks
 
 #: Documents that are packed together. Each group leaves a few sequences partly filled.
 GROUP_DOCUMENTS = 4096
-#: Words of which a Python worker remembers the tokens; some 200 bytes each.
-REMEMBERED_WORDS = 300_000
+#: Words of which a Python worker remembers the tokens; some 30 bytes each.
+REMEMBERED_WORDS = 3_000_000
 _WORD_TOKENS: dict[str, WordTokens] = {}
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
 
 
 class WordTokens:
-    """Token ids of texts, little-endian in four bytes each, by a tokenizer that drops white space.
+    """Token ids of texts by a tokenizer that drops white space.
 
     Such a tokenizer treats every word alike wherever it stands, so each is encoded once.
+    Known words are kept as sorted 64-bit hashes beside their tokens.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
         if self._encoded(["a \n b"]) != [b"".join(self._encoded(["a", "b"]))]:
             raise ValueError(f"{path}: a tokenizer that drops white space is needed")
         self.lowers = self._encoded(["Ab"]) == self._encoded(["ab"])
@@ -44,16 +47,23 @@ class WordTokens:
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.splits = self._encoded(["ab.", "ab,"]) == [b"".join(self._encoded(["ab", x])) for x in ".,"]
+        self._remember(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the tokens of new words."""
-        plain, others = [], []
+    def _remember(self, hashes: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
+        """Words by sorted hash, the number of tokens of each, and these one after another."""
+        self.hashes, self.counts, self.ids = hashes, counts, ids
+        self.starts, self.used = np.cumsum(counts) - counts, np.zeros(len(hashes), bool)
+
+    def _tokens(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of each word."""
+        plain, others, found = [], [], {}
         for word in words:
             text = word.decode()
+            text = text.lower() if self.lowers and word.isalpha() else text
             simple = text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)
             (plain if simple else others).append((word, text))
         for first in range(0, len(plain), 1000):
@@ -64,28 +74,54 @@ class WordTokens:
                 others += some
                 continue
             data = ids.tobytes()
-            self.known.update((w, data[a:b]) for (w, _), a, b in zip(some, [0, *ends], ends))
-        self.known.update(zip((w for w, _ in others), self._encoded([t for _, t in others]), strict=True))
-
-    def _core(self, word: bytes) -> tuple[bytes, bytes]:
-        """The word as it is looked up, and a full stop or comma that follows its last letter."""
-        tail = b""
-        if self.splits and word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            word, tail = word[:-1], word[-1:]
-        if self.lowers and word.isalpha():
-            word = word.lower()
-        return word, tail
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]  # at ASCII white space
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = set().union(*split).difference(known)
-        parts = [(word, *self._core(word)) for word in new]
-        self._learn(list({p for _, *both in parts for p in both if p and p not in known}))
-        known.update((word, known[core] + known[tail] if tail else known[core]) for word, core, tail in parts)
-        return [b"".join([known[w] for w in words]) for words in split]
+            found.update((w, data[a:b]) for (w, _), a, b in zip(some, [0, *ends], ends))
+        found.update(zip((w for w, _ in others), self._encoded([t for _, t in others]), strict=True))
+        return [found[w] for w in words]
+
+    def _words(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and hash of all words; a full stop or comma after a last letter is a word of its own."""
+        starts, ends = chunk.words()
+        if self.splits and len(starts):
+            tail = np.isin(chunk.data[ends - 1], np.frombuffer(b".,", np.uint8)) & (ends - starts > 1)
+            tail &= _IS_LETTER[chunk.data[np.maximum(ends - 2, 0)]]
+            place = np.arange(len(starts)) + np.cumsum(tail) - tail
+            both = np.empty((2, len(starts) + int(tail.sum())), np.int64)
+            both[:, place] = starts, ends - tail
+            both[:, place[tail] + 1] = ends[tail] - 1, ends[tail]
+            starts, ends = both
+        hashes = chunk.hashes(starts, ends)
+        if self.lowers:
+            others = np.concatenate(([0], np.cumsum(~_IS_LETTER[chunk.data])))
+            hashes = np.where(others[starts] == others[ends], chunk.hashes(starts, ends, lower=True), hashes)
+        return starts, ends, hashes
+
+    def __call__(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts of a chunk, one after another, and where those of each text begin."""
+        starts, ends, hashes = self._words(chunk)
+        words, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, words)
+        new = np.append(self.hashes, 0)[at] != words if len(self.hashes) else np.ones(len(words), bool)
+        new |= at == len(self.hashes)
+        if new.any():
+            if len(self.hashes) > REMEMBERED_WORDS:  # keep the words seen since the last time
+                self.used[at[~new]] = True
+                kept = np.repeat(self.used, self.counts)
+                self._remember(self.hashes[self.used], self.counts[self.used], self.ids[kept])
+                at = np.searchsorted(self.hashes, words)
+            data, some = chunk.data.tobytes(), first[new]
+            tokens = self._tokens([data[a:b] for a, b in zip(starts[some].tolist(), ends[some].tolist(), strict=True)])
+            counts = np.array([len(t) // 4 for t in tokens], np.int64)
+            used = np.insert(self.used, at[new], True)
+            ids = np.insert(self.ids, np.repeat(np.append(self.starts, len(self.ids))[at[new]], counts), np.frombuffer(b"".join(tokens), "<u4"))
+            self._remember(np.insert(self.hashes, at[new], words[new]), np.insert(self.counts, at[new], counts), ids)
+            self.used = used
+            at = np.searchsorted(self.hashes, words)
+        self.used[at] = True
+        at = at[which]
+        counts = self.counts[at]
+        bounds = np.concatenate(([0], np.cumsum(counts)))
+        ids = self.ids[np.repeat(self.starts[at] - bounds[:-1], counts) + np.arange(bounds[-1])]
+        return ids, bounds[chunk.per_row(starts)]
 
 
 def word_tokens(path: str) -> WordTokens:
@@ -101,14 +137,15 @@ def _pieces(path: str, capacity: int, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(path)
         for batch in batches:
-            for part in range(0, batch.num_rows, 256):
-                rows, some = [], batch.slice(part, 256)
-                texts = some[2].cast(pa.binary()).fill_null(b"").to_pylist()
-                for doc_id, group, ids in zip(some[0].to_pylist(), some[1].to_pylist(), tokens(texts), strict=True):
-                    ids += end
-                    for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
-                        own = ids[start : start + 4 * capacity]
-                        rows.append((doc_id, group, piece, start // 4, len(own) // 4, own))
+            for chunk in text_chunks(batch[2]):
+                ids, bounds = tokens(chunk)
+                data, rows = ids.astype("<u4").tobytes(), []
+                own = (batch[k].slice(chunk.first, chunk.rows).to_pylist() for k in (0, 1))
+                for doc_id, group, a, b in zip(*own, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                    text = data[4 * a : 4 * b] + end
+                    for piece, start in enumerate(range(0, len(text), 4 * capacity)):
+                        part = text[start : start + 4 * capacity]
+                        rows.append((doc_id, group, piece, start // 4, len(part) // 4, part))
                 columns = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _PIECE.types, strict=True)], schema=_PIECE)
 

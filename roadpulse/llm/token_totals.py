@@ -7,12 +7,14 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.packing import word_tokens
 from roadpulse.llm.storage import map_arrow
+from roadpulse.llm.words import text_chunks
 
 KEYS = ["source", "lang", "tokenizer"]
 _TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
@@ -23,9 +25,10 @@ def _token_counts(path: str):
         tokens = word_tokens(path)
         for batch in batches:
             at = batch.schema.get_field_index("text")
-            texts = batch.column(at).cast(pa.binary()).fill_null(b"").to_pylist()
-            counts = [len(ids) // 4 for first in range(0, len(texts), 256) for ids in tokens(texts[first : first + 256])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:at], pa.array(counts, pa.int64())], names=["sign", "source", "lang", "tokens"])
+            for chunk in text_chunks(batch.column(at)):
+                counts = np.diff(tokens(chunk)[1])
+                own = [c.slice(chunk.first, chunk.rows) for c in batch.columns[:at]]
+                yield pa.RecordBatch.from_arrays([*own, pa.array(counts, pa.int64())], names=["sign", "source", "lang", "tokens"])
 
     return run
 
@@ -65,7 +68,10 @@ class TokenTotals:
         attempt = f"{self.folder}/_attempt-{uuid.uuid4().hex}"
         sums.write.parquet(attempt)
         self._files.mkdirs(self._path(self.folder))
-        return self._files.rename(self._path(attempt), done)
+        renamed = self._files.rename(self._path(attempt), done)
+        if not renamed and not self._files.exists(done):
+            raise OSError(f"{attempt} can't be renamed to {done}")
+        return renamed
 
     def read(self) -> DataFrame:
         """The current totals: source, lang, tokenizer, documents, tokens. Groups that have become empty are left out."""

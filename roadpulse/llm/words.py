@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at once; a longer text is taken whole.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = (1 << 20) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WINDOW_BASE = np.uint64(0xD6E8FEB86659FD93)
 _IS_SPACE = np.zeros(256, bool)
