@@ -13,7 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from roadpulse.llm.bloom import build_filters
+from roadpulse.llm.source_mix import word_count
 from roadpulse.llm.storage import map_arrow, stored
 from roadpulse.llm.words import TextChunk, hashed_spans, running_sums, text_chunks
 
@@ -21,6 +24,10 @@ from roadpulse.llm.words import TextChunk, hashed_spans, running_sums, text_chun
 RUN_WORDS = 25
 #: Words from which a repeat counts as a copy even if it begins or ends inside a sentence.
 PASSAGE_WORDS = 50
+#: Bytes of the filter of runs and landmarks that occur twice, enough for 40 million of them.
+FILTER_BYTES = 128 << 20
+#: Copies of whole texts of which the list is sent to all executors (8 bytes each) rather than joined.
+BROADCAST_ROWS = 1_000_000
 _NEW_COLUMNS = ["n_sentences", "n_removed", "removed", "n_removed_words"]
 
 
@@ -85,8 +92,13 @@ def _marked(marks: np.ndarray, ids: np.ndarray, first: np.ndarray, end: np.ndarr
     return pa.RecordBatch.from_arrays(columns, names=["mark", "doc_id", "first", "end"])
 
 
-def _runs(run_words: int, passage_words: int):
-    """Runs of sentences by their words, and landmarks, whose end is 0."""
+def _known(marks: np.ndarray, repeated) -> np.ndarray:
+    """The places of the marks that the broadcast filter seems to hold, or of all without one."""
+    return repeated.value.holding(marks) if repeated else np.arange(len(marks))
+
+
+def _runs(run_words: int, passage_words: int, repeated=None):
+    """Runs of sentences by their words, and landmarks, whose end is 0; with a filter, only the runs that it holds."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,8 +109,12 @@ def _runs(run_words: int, passage_words: int):
                 a, b = sentence_runs(firsts, rows, len(starts), run_words)
                 sums = running_sums(chunk.hashes(starts, ends, lower=True))
                 first, end = firsts[a], np.append(firsts, len(starts))[b + 1]
-                row = np.searchsorted(rows, a, "right") - 1
-                yield _marked(hashed_spans(sums, first, end), ids[chunk.first + row], first - per_row[row], end - per_row[row])
+                marks = hashed_spans(sums, first, end)
+                some = _known(marks, repeated)
+                first, end, row = first[some], end[some], np.searchsorted(rows, a[some], "right") - 1
+                yield _marked(marks[some], ids[chunk.first + row], first - per_row[row], end - per_row[row])
+                if repeated:
+                    continue
                 at = np.unique(passages(sums, per_row, passage_words)[1])
                 row = np.searchsorted(per_row, at, "right") - 1
                 yield _marked(_landmarks(sums, at, passage_words), ids[chunk.first + row], at - per_row[row], np.zeros(len(at)))
@@ -106,8 +122,8 @@ def _runs(run_words: int, passage_words: int):
     return run
 
 
-def _passages(passage_words: int):
-    """The passages of each text that have one of the landmarks in the last column."""
+def _passages(passage_words: int, repeated):
+    """The passages of each text whose landmark the broadcast filter holds."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,8 +133,7 @@ def _passages(passage_words: int):
                 per_row = chunk.per_row(starts)
                 sums = running_sums(chunk.hashes(starts, ends, lower=True))
                 first, low = passages(sums, per_row, passage_words)
-                known = batch.column(2).slice(chunk.first, chunk.rows).flatten().to_numpy().view(np.uint64)
-                first = first[np.isin(_landmarks(sums, low, passage_words), known)]
+                first = first[_known(_landmarks(sums, low, passage_words), repeated)]
                 row = np.searchsorted(per_row, first, "right") - 1
                 at = first - per_row[row]
                 yield _marked(hashed_spans(sums, first, first + passage_words), ids[chunk.first + row], at, at + passage_words)
@@ -159,6 +174,7 @@ def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if found is None or a == b:
                     continue
                 first, end = np.divmod(found.to_numpy(), 1 << 32)
+                end = np.minimum(end, b - a)
                 change = np.bincount(first, minlength=b - a + 1) - np.bincount(end, minlength=b - a + 1)
                 gone = np.cumsum(change)[: b - a] > 0
                 low, high = int(chunk.bounds[k]), int(chunk.bounds[k + 1])
@@ -173,11 +189,11 @@ def _cleaned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _seen_before(runs: DataFrame, name: str) -> DataFrame:
-    """The stored `runs` whose mark occurs twice or more, with the place of its first copy as `origin`."""
+    """Those of the stored `runs` whose words stand at an earlier place, too."""
     origin = F.min(F.struct("doc_id", "first")).alias("origin")
     repeated = runs.groupBy("mark").agg(origin, F.count("*").alias("n")).where("n > 1")
     # Read from storage, the join is free to split a passage that very many documents have.
-    return runs.join(stored(repeated.select("mark", "origin"), name), "mark")
+    return runs.join(stored(repeated.select("mark", "origin"), name), "mark").where(F.struct("doc_id", "first") > F.col("origin"))
 
 
 def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -189,8 +205,11 @@ def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS, passag
     Of equal passages the first by doc_id and position stays, and the words of all others
     go, so at least one copy of every word remains.
 
-    Passages at every word would be as many as words. So first only their landmarks are
-    matched (see `passages`), and then the passages whose landmark occurs twice.
+    Passages at every word would be as many as words. So first only the runs and the
+    landmarks of passages are counted (see `passages`), without their places. A filter of
+    those that occur twice then tells, text by text, which runs and passages are worth
+    comparing. What it lets pass by mistake finds no partner. Later copies of whole texts
+    go without a comparison.
 
     Returns all rows and columns of `docs` (doc_id, text and any others) with the text cut
     and n_sentences (before the cut), n_removed and removed (numbers of the sentences of
@@ -200,17 +219,31 @@ def remove_repeated_passages(docs: DataFrame, run_words: int = RUN_WORDS, passag
     """
     schema = "mark long, doc_id long, first int, end int"
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    later = F.struct("doc_id", "first") > F.col("origin")
-    runs = stored(map_arrow(texts, _runs(run_words, passage_words), schema), "runs")
-    found = stored(_seen_before(runs, "repeated-runs").where((F.col("end") == 0) | later).drop("origin"), "found-runs")
-    landmarks = found.where("end = 0").groupBy("doc_id").agg(F.collect_set("mark").alias("landmarks"))
-    marked = texts.join(landmarks, "doc_id").select("doc_id", "text", "landmarks")
-    whole = stored(map_arrow(marked, _passages(passage_words), schema), "passages")
-    gone = found.where("end > 0").unionByName(_seen_before(whole, "repeated-passages").where(later).drop("origin"))
+    named = texts.withColumn("text_id", F.unhex(F.md5("text")))
+    long = named.where(F.length("text") >= 2 * passage_words - 1).where(word_count(F.col("text")) >= passage_words)
+    copied = long.groupBy("text_id").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id != last_id")
+    copies = stored(named.select("doc_id", "text_id").join(copied, "text_id").where("doc_id != first_id").select("doc_id").distinct(), "copied-texts")
+    # A doc_id may have several texts; only if all are copies is it left out below.
+    others = stored(named.select("doc_id", "text_id").distinct().groupBy("doc_id").count().where("count > 1").select("doc_id"), "ambiguous")
+    copies = copies.join(others, "doc_id", "left_anti")
+    left_out = F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies
+    texts = texts.join(left_out, "doc_id", "left_anti")
+
+    marks = map_arrow(texts, _runs(run_words, passage_words), schema).groupBy("mark").count().where("count > 1")
+    marks = stored(marks.select(F.lit(0).alias("shard"), F.col("mark").alias("hash")), "repeated-marks")
+    repeated = docs.sparkSession.sparkContext.broadcast(build_filters(marks, {0: marks.count()}, FILTER_BYTES)[0])
+    runs = stored(map_arrow(texts, _runs(run_words, passage_words, repeated), schema), "runs")
+    whole = stored(map_arrow(texts, _passages(passage_words, repeated), schema), "passages")
+    gone = _seen_before(runs, "repeated-runs").unionByName(_seen_before(whole, "repeated-passages")).select("doc_id", "first", "end")
+    gone = gone.unionByName(copies.select("doc_id", F.lit(0).alias("first"), F.lit((1 << 31) - 1).alias("end")))
     # First word and end in one number: long copies have a passage for every word.
     cuts = gone.groupBy("doc_id").agg(F.collect_list(F.col("first") * F.lit(1 << 32) + F.col("end")).alias("cuts"))
 
     kept = docs.drop(*_NEW_COLUMNS)
-    joined = kept.join(cuts.withColumnRenamed("doc_id", "removed_from"), kept.doc_id == F.col("removed_from"), "left")
-    rows = joined.select(*(kept[c] for c in kept.columns), "cuts")
-    return map_arrow(rows, _cleaned, f"{kept.schema.simpleString()[7:-1]}, n_sentences int, n_removed int, removed array<int>, n_removed_words int")
+    rows = kept.select(F.col("doc_id").cast("long").alias("cut_from"), F.struct("*").alias("row")).join(
+        cuts.withColumnRenamed("doc_id", "removed_from"), F.col("cut_from") == F.col("removed_from"), "left"
+    )
+    # The cuts come last, where no name matters.
+    rows = rows.select("row.*", F.col("cuts").alias(f"cuts of {' '.join(kept.columns)}"))
+    numbers = [StructField(c, ArrayType(IntegerType()) if c == "removed" else IntegerType()) for c in _NEW_COLUMNS]
+    return map_arrow(rows, _cleaned, StructType([*kept.schema.fields, *numbers]))
