@@ -36,9 +36,10 @@ def source_targets(sizes: DataFrame, most: float = 3.0) -> DataFrame:
     left = total - F.coalesce(F.sum(ceiling).over(before), F.lit(0.0))
     weights = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     full = ceiling * weights <= left * F.col("weight")
-    level = (total - F.sum(F.when(F.col("full"), ceiling).otherwise(0.0)).over(everything)) / F.sum(
-        F.when(~F.col("full"), F.col("weight"))
-    ).over(everything)
+    level = F.try_divide(
+        total - F.sum(F.when(F.col("full"), ceiling).otherwise(0.0)).over(everything),
+        F.sum(F.when(~F.col("full"), F.col("weight"))).over(everything),
+    )
     target = F.when(F.col("full"), ceiling).otherwise(level * F.col("weight"))
     return sizes.withColumn("full", full).withColumn("target", target.cast("double")).drop("full")
 
@@ -76,7 +77,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.
         given = weights.select(F.col("source").alias("weighed"), F.col("weight").cast("double"))
         sources = sources.join(given, F.col("source").eqNullSafe(F.col("weighed")), "left").drop("weighed")
         sources = sources.fillna(1e-300, ["weight"])
-    rates = source_targets(sources, most).withColumn("rate", F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)))
+    rates = source_targets(sources, most).withColumn("rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
     rates = rates.select(F.col("source").alias("of"), "source_size", "target", "rate")
     wanted = (F.col("rate") - F.floor("rate")) * F.col("source_size")
     along = Window.partitionBy("source").orderBy("step")
@@ -84,22 +85,25 @@ def plan_mix(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.
     reached = (passed - F.col("words") < wanted) & (passed >= wanted)
     cuts = (
         steps.join(rates, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("cut", F.when(reached, (F.col("step") + 1 - (passed - wanted) / F.col("words")) / DRAW_STEPS))
+        .withColumn("cut", F.when(reached, (F.col("step") + 1 - F.try_divide(passed - wanted, F.col("words"))) / DRAW_STEPS))
         .groupBy("of", "source_size", "target", "rate")
         .agg(F.coalesce(F.max("cut"), F.lit(0.0)).alias("cut"))
     )
     cuts = stored(cuts, "mix-rates")
     rates = F.broadcast(cuts) if cuts.count() <= BROADCAST_SOURCES else cuts
-    planned = docs.join(rates, docs.source.eqNullSafe(cuts.of))
-    copies = F.floor("rate") + (draw < F.col("cut")).cast("long")
-    return planned.select(*(docs[c] for c in docs.columns), size.alias("size"), "source_size", "target", copies.alias("copies"))
+    # All own columns of the documents in one, so that their names meet no others.
+    rows = docs.select(F.struct("*").alias("row"), size.alias("size"), draw.alias("draw"), F.col("source").alias("drawn_from"))
+    planned = rows.join(rates, F.col("drawn_from").eqNullSafe(F.col("of")))
+    copies = F.floor("rate") + (F.col("draw") < F.col("cut")).cast("long")
+    return planned.select("row.*", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame | None = None, most: float = 3.0, seed: int = 42) -> DataFrame:
     """The mixed corpus: every document of `docs` as often as `plan_mix` takes it, in the columns of `docs`.
 
-    The column copy (from 0) tells the copies of a document apart.
+    The column copy (from 0) tells the copies of a document apart; an input column copy is replaced.
     """
-    planned = plan_mix(docs, weights, most, seed).where("copies > 0")
-    copies = planned.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1)))
-    return copies.drop("copies", *(c for c in _PLAN if c not in docs.columns))
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    planned = plan_mix(rows, weights, most, seed).where("copies > 0")
+    copies = planned.select("row", F.explode(F.sequence(F.lit(0), F.col("copies").cast("int") - 1)).alias("copy_number"))
+    return copies.select(*(F.col("row").getField(c).alias(c) for c in docs.columns if c != "copy"), F.col("copy_number").alias("copy"))
