@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from roadpulse.sources.workspace import stored
 
@@ -16,7 +17,7 @@ from roadpulse.sources.workspace import stored
 _SHIPPED: set[str] = set()
 
 
-def map_arrow(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_arrow(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
     """`df.mapInArrow`, with this package sent along so that executors need not have it installed."""
     context, package = df.sparkSession.sparkContext, Path(__file__).parents[1]
     if context.applicationId not in _SHIPPED and package.is_dir():

@@ -12,10 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from roadpulse.llm.storage import map_arrow, stored
 from roadpulse.llm.words import distinct, mixed, text_chunks
@@ -98,6 +97,10 @@ def fit_toxicity(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
     sample lacks one of the labels, the model gives every text the share of toxic rows, or
     one half without any rows.
     """
+    # Python workers import this module, too, and live on; Spark ML would take 50 MB of each.
+    from pyspark.ml.classification import FMClassifier
+    from pyspark.ml.functions import array_to_vector
+
     rows = labelled.where("toxic IS NOT NULL").select(F.col("toxic").cast("int"), "text", "doc_id")
     sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents).select("toxic", "text")
     found = stored(map_arrow(sample.repartition(32), _all_terms, "toxic int, terms array<int>"), "terms")
@@ -139,4 +142,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     without any known term. An input column named score is replaced; all rows stay.
     """
     docs = docs.drop("score")
-    return map_arrow(docs, _scored(model), f"{docs.schema.simpleString()[7:-1]}, score double")
+    return map_arrow(docs, _scored(model), StructType([*docs.schema.fields, StructField("score", DoubleType())]))

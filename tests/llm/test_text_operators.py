@@ -279,3 +279,25 @@ def test_empty_tables_give_no_rows(spark, tokenizer):
         nearest_neighbours(*[spark.createDataFrame([], "vec_id long, embedding array<float>")] * 2),
     ):
         assert result.count() == 0
+
+
+def test_a_source_without_words_is_not_taken(spark):
+    rows = [(1, "one two three", "a"), (2, None, "b"), (3, " \n", "b"), (4, "four five", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r for r in plan_mix(docs).collect()}
+    assert {k: (r.target, r.copies) for k, r in got.items() if k in (2, 3)} == {2: (0.0, 0), 3: (0.0, 0)}
+    assert sum({r.source: r.target for r in got.values()}.values()) == pytest.approx(5)
+    silent = plan_mix(docs.where("source = 'b'")).collect()
+    assert sorted(r.doc_id for r in silent) == [2, 3] and not any(r.copies for r in silent)
+
+
+def test_other_columns_pass_through_under_any_name(spark, docs, texts):
+    names = ["cut", "rate", "copies", "cuts", "draw", "row", "mark", "page url", "content-type", "size", "target"]
+    wide = docs.select("doc_id", "text", "source", *(F.lit(k).alias(n) for k, n in enumerate(names)), F.lit(1).alias("toxic"))
+    wide = wide.unionByName(wide.where("doc_id < 5"))  # repeated rows
+    kept = [n for n in names if n not in ("size", "target", "copies")]  # these are results of the mix
+    model = fit_toxicity(wide)
+    for result in (plan_mix(wide), mix_documents(wide), remove_repeated_passages(wide), score_toxicity(wide, model)):
+        rows = result.select(*(F.col(f"`{n}`") for n in kept)).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(names.index(n) for n in kept)]
+    assert remove_repeated_passages(wide).count() == plan_mix(wide).count() == len(texts) + 5
