@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.jobs import labelled_toxicity
@@ -22,11 +22,25 @@ from roadpulse.llm.storage import stored
 from roadpulse.llm.toxicity import fit_toxicity, score_toxicity
 from roadpulse.sources.tables import read_table
 
+#: Columns that the stages work on.
+OWN = ["doc_id", "text", "source"]
+
+
+def sealed(docs: DataFrame) -> DataFrame:
+    """doc_id, text, source, and all other columns in one, so that a stage's own names can't meet theirs."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in OWN]
+    return docs.select(*OWN, F.struct(F.lit(0).alias("sealed"), *others).alias("others"))
+
+
+def opened(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of `docs` again, from `sealed` ones, but for those that are `changed`."""
+    return rows.select(*(changed.get(c, F.col(c) if c in OWN else F.col("others").getField(c)).alias(c) for c in docs.columns))
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a model of the toxicity labels scores below one half."""
     model = fit_toxicity(labelled_toxicity(docs, read_table(spark, tables_dir, "labels")))
-    return score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
+    return opened(score_toxicity(sealed(docs), model).where("score < 0.5"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,14 +50,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; a document of which nothing is left goes."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_sentences")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Cut passages that an earlier document has; a document of which nothing is left goes.
+
+    A column n_chars, if there is one, gets the new length.
+    """
+    cut = remove_repeated_passages(sealed(docs)).where("n_removed = 0 OR n_removed < n_sentences")
+    length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
+    return opened(cut, docs, **length)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or thin out each source's documents to its share of the mix."""
-    return mix_documents(docs).select(docs.columns)
+    return opened(mix_documents(sealed(docs)), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
