@@ -20,6 +20,8 @@ from roadpulse.llm.storage import map_arrow, sorted_groups
 QUERY_TILE = 8192
 CANDIDATE_TILE = 4096
 _BLOCK = 256
+#: Dimensions of which products of 8-bit values add up exactly in float32.
+EXACT_DIMENSIONS = 1000
 
 
 def usable(vector: Column) -> Column:
@@ -29,7 +31,7 @@ def usable(vector: Column) -> Column:
 
 
 def rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """8-bit values (exact in float32 products up to 1,000 dimensions), their scale, and the
+    """8-bit values, their scale, and the
     lengths of the rounded vectors and of what rounding took away."""
     scale = np.abs(vectors).max(1) / 127
     values = np.rint(vectors / scale[:, None])
@@ -54,7 +56,8 @@ def tile_neighbours(query_ids, queries, ids, vectors, k: int) -> tuple[np.ndarra
     found = []
     for a in range(0, len(queries), _BLOCK):
         block = slice(a, a + _BLOCK)
-        product = (q[block] @ c.T) * q_scale[block, None] * c_scale
+        slices = (slice(d, d + EXACT_DIMENSIONS) for d in range(0, q.shape[1], EXACT_DIMENSIONS))
+        product = sum((q[block, d] @ c[:, d].T).astype(np.float64) for d in slices) * q_scale[block, None] * c_scale
         error = (q_length[block, None] * c_rest + q_rest[block, None] * c_full) * (1 + 1e-9) + 1e-12 * (q_length[block, None] * c_length)
         own = query_ids[block, None] == ids
         product[own] = -np.inf
