@@ -1,7 +1,9 @@
 """Quality of texts from rules that vote or abstain, weighed by their estimated accuracy.
 
-No labels are needed. How often rules agree tells how far each can be trusted; expectation
-maximisation turns that into a probability that a text is good.
+No labels are needed. Which votes go together tells how far each can be trusted: expectation
+maximisation estimates how often every rule votes either way on good and on bad texts, and
+from that the probability that a text is good. A rule that also objects to many texts that
+all others praise loses its say.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from roadpulse.llm.storage import map_arrow, stored
 from roadpulse.llm.words import TextChunk, distinct, mixed, text_chunks, windows
 
+#: Share of good texts that is assumed before any rule has voted.
+GOOD_SHARE = 0.8
 _NOT_LINE = np.zeros(256, bool)
 _NOT_LINE[10] = True
 _SYMBOLS = np.zeros(256, bool)
@@ -77,33 +81,34 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def votes() -> list[Column]:
-    """One vote for each rule: 1 good, 2 bad, 0 abstains.
-
-    Each of the first rules objects to one fault and is silent about all others; the last
-    speaks for texts that are ordinary in every respect.
-    """
+    """One vote for each rule: 1 good, 2 bad, 0 abstains. Between both ranges a rule is not sure."""
     per_word = [F.col(c) / F.greatest("n_words", F.lit(1)) for c in ("n_symbols", "n_repeat_words", "n_capitals", "n_distinct_words", "word_chars")]
     symbols, repeats, capitals, variety, length = per_word
-    same_lines = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
-    faults = [symbols > 0.3, repeats > 0.5, capitals > 1.5, variety < 0.1, F.abs(length - 6) > 4.5, same_lines > 0.5]
-    ordinary = (symbols < 0.05) & (repeats < 0.3) & (capitals < 0.5) & (variety > 0.2) & (F.abs(length - 6) < 3)
-    return [F.when(fault, 2).otherwise(0) for fault in faults] + [F.when(ordinary, 1).otherwise(0)]
+    same_lines, unusual = F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)), F.abs(length - 6)
+    ranges = [
+        (symbols < 0.05, symbols > 0.3), (repeats < 0.2, repeats > 0.4), (capitals < 0.5, capitals > 1.5),
+        (variety > 0.2, variety < 0.1), (unusual < 3, unusual > 4.5), (same_lines < 0.2, same_lines > 0.5),
+    ]
+    return [F.when(bad, 2).when(good, 1).otherwise(0) for good, bad in ranges]
 
 
-def good_probabilities(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
+def good_probabilities(patterns: np.ndarray, counts: np.ndarray, good_share: float = GOOD_SHARE, rounds: int = 100) -> np.ndarray:
     """For each pattern of votes (0, 1 or 2 by rule), seen `counts` times, how likely its texts are good.
 
-    A rule's accuracy is the chance that it is right when it votes. It starts at 0.9, and
-    every round measures it anew against what all rules together say; so rules that others
-    contradict lose weight. Without votes a text is as likely good as bad.
+    For good and for bad texts apart, each rule that votes has a chance to say good or bad.
+    These start from the belief that good texts hardly ever meet an objection, and every
+    round measures them anew on all patterns by what all rules together say of them.
+    `good_share` of all texts are taken to be good before any vote; estimated too, that
+    share would grow until nothing is bad.
     """
-    good, bad = patterns == 1, patterns == 2
-    voted = counts @ (good | bad)
-    accuracy = np.full(patterns.shape[1], 0.9)
+    cast = (patterns[:, :, None] == np.arange(1, 3)).astype(float)  # pattern, rule, vote
+    chances = np.tile(np.array([[0.998, 0.002], [0.7, 0.3]])[:, None], (1, patterns.shape[1], 1))
+    belief = chances * 2  # counts as two texts, so that no chance becomes 0
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-((good.astype(int) - bad) @ np.log(accuracy / (1 - accuracy)))))
-        right = counts @ (good * p[:, None] + bad * (1 - p)[:, None])
-        accuracy = np.clip((right + 0.9) / (voted + 1), 0.5, 0.99)
+        good, bad = np.einsum("prv,krv->kp", cast, np.log(chances))
+        p = 1 / (1 + np.exp(np.clip(bad - good + np.log(1 / good_share - 1), -500, 500)))
+        seen = np.einsum("kp,prv->krv", np.stack((p, 1 - p)) * counts, cast) + belief
+        chances = seen / seen.sum(2, keepdims=True)
     return p
 
 
@@ -115,7 +120,8 @@ def quality_by_votes(docs: DataFrame) -> DataFrame:
     good) and kept (quality of at least one half without base_failed). A null or blank text
     has no words and fails. Other columns are ignored; an empty table gives no rows.
 
-    The votes of all texts are counted by pattern, of which there are at most 3 to the power
+    Accuracies are learned from the texts without base_failed, and hold for all. Votes are
+    counted by pattern, of which there are at most 3 to the power
     of the number of rules, and only these counts are brought to the driver.
     """
     schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS)
@@ -123,12 +129,12 @@ def quality_by_votes(docs: DataFrame) -> DataFrame:
     counted = map_arrow(texts, _counted, schema)
     pattern = sum((v * 3**k for k, v in enumerate(votes())), F.lit(0)).cast("int")
     counted = stored(counted.withColumn("pattern", pattern), "quality-counts")
-    found = counted.groupBy("pattern").count().orderBy("pattern").collect()
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    found = counted.groupBy("pattern").agg(F.count_if(~failed)).orderBy("pattern").collect()
     codes, counts = (np.array([r[k] for r in found], np.int64) for k in (0, 1))
     rules = codes[:, None] // 3 ** np.arange(len(votes())) % 3
     rows = list(zip(codes.tolist(), good_probabilities(rules, counts).tolist(), strict=True)) if len(codes) else []
     judged = docs.sparkSession.createDataFrame(rows, "pattern int, quality double")
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (
         counted.join(F.broadcast(judged), "pattern")
         .withColumn("base_failed", failed)

@@ -18,7 +18,7 @@ from roadpulse.llm.licenses import scan_licences
 from roadpulse.llm.near_duplicates import near_duplicate_groups
 from roadpulse.llm.nearest import nearest_neighbours
 from roadpulse.llm.packing import pack_documents
-from roadpulse.llm.quality_votes import quality_by_votes
+from roadpulse.llm.quality_votes import good_probabilities, quality_by_votes
 from roadpulse.llm.repeated_passages import remove_repeated_passages
 from roadpulse.llm.revisits import resolve_revisits
 from roadpulse.llm.source_mix import mix_documents, plan_mix
@@ -301,3 +301,41 @@ def test_other_columns_pass_through_under_any_name(spark, docs, texts):
         rows = result.select(*(F.col(f"`{n}`") for n in kept)).distinct().collect()
         assert [tuple(r) for r in rows] == [tuple(names.index(n) for n in kept)]
     assert remove_repeated_passages(wide).count() == plan_mix(wide).count() == len(texts) + 5
+
+
+def test_an_objection_counts_by_how_telling_it_is():
+    # The first rule objects to texts at random; the others object together, or all praise.
+    rng = np.random.default_rng(5)
+    bad = rng.random(4000) < 0.1
+    rows = np.column_stack([np.where(rng.random(4000) < 0.25, 2, 1), *(np.where(bad & (rng.random(4000) < 0.8), 2, 1) for _ in range(3))])
+    patterns, counts = np.unique(rows, axis=0, return_counts=True)
+    quality = {tuple(p): q for p, q in zip(patterns.tolist(), good_probabilities(patterns, counts))}
+    assert quality[2, 1, 1, 1] > 0.9 and quality[1, 1, 1, 1] > 0.9 and quality[1, 2, 2, 1] < 0.1
+
+    def plain(share=0.8):  # the same estimate, text by text
+        start = [0, 0.998, 0.002], [0, 0.7, 0.3]  # by vote
+        chance = [{r: c for r in range(4)} for c in start]
+        for _ in range(100):
+            out, seen = {}, [{r: [2 * x for x in c] for r in range(4)} for c in start]
+            for pattern, n in zip(patterns.tolist(), counts.tolist()):
+                good, poor = share, 1 - share
+                for r, v in enumerate(pattern):
+                    good, poor = good * chance[0][r][v], poor * chance[1][r][v]
+                out[tuple(pattern)] = p = good / (good + poor)
+                for r, v in enumerate(pattern):
+                    seen[0][r][v] += n * p
+                    seen[1][r][v] += n * (1 - p)
+            chance = [{r: [x / sum(c[r]) for x in c[r]] for r in range(4)} for c in seen]
+        return out
+
+    assert plain() == pytest.approx(quality)
+
+
+def test_long_vectors_have_exact_neighbours(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.choice([-1.0, 1.0], size=(120, 4096))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in nearest_neighbours(df, df.where("vec_id < 10"), k=5).collect()}
+    for q in range(10):
+        order = [i for i in np.lexsort((np.arange(120), -(vectors @ vectors[q]))) if i != q][:5]
+        assert [got[q, k] for k in range(1, 6)] == order
