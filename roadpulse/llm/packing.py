@@ -42,8 +42,7 @@ class WordTokens:
         self.lowers = self._encoded(["Ab"]) == self._encoded(["ab"])
         # Plain words skip the tokenizer's clean-up, and are encoded many at once: where a
         # word ends shows in its last token.
-        self.plain, self.last = Tokenizer.from_file(path), np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.plain.normalizer = None
+        self.normalizer, self.last = self.tokenizer.normalizer, np.zeros(self.tokenizer.get_vocab_size(), bool)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.last[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.splits = self._encoded(["ab.", "ab,"]) == [b"".join(self._encoded(["ab", x])) for x in ".,"]
@@ -66,15 +65,17 @@ class WordTokens:
             text = text.lower() if self.lowers and word.isalpha() else text
             simple = text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)
             (plain if simple else others).append((word, text))
+        self.tokenizer.normalizer = None
         for first in range(0, len(plain), 1000):
             some = plain[first : first + 1000]
-            ids = np.array(self.plain.encode(" ".join(t for _, t in some), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode(" ".join(t for _, t in some), add_special_tokens=False).ids, "<u4")
             ends = (4 * np.flatnonzero(self.last[ids]) + 4).tolist()
             if len(ends) != len(some):
                 others += some
                 continue
             data = ids.tobytes()
             found.update((w, data[a:b]) for (w, _), a, b in zip(some, [0, *ends], ends))
+        self.tokenizer.normalizer = self.normalizer
         found.update(zip((w for w, _ in others), self._encoded([t for _, t in others]), strict=True))
         return [found[w] for w in words]
 

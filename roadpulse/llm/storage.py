@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -32,6 +33,8 @@ def map_arrow(df: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iter
         yield from function(batches)
         # Workers live on for later tasks; what this one has freed goes back to the machine.
         pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
 
     return df.mapInArrow(run, schema)
 
