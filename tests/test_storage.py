@@ -15,7 +15,7 @@ from roadpulse.plans import suites
 from roadpulse.plans.ingest import ingest_landed_files, upsert_sink
 from roadpulse.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from roadpulse.sources.csv import csv_export, legacy_csv_scan, read_events_csv
-from roadpulse.sources.geojson import payload_summary, read_landed, response_documents
+from roadpulse.sources.geojson import payload_summary, read_landed, read_large_responses, response_documents
 from roadpulse.sources.table_store import VersionedTable, event_table_create
 from roadpulse.sources.tables import events
 from tests.oracle import assert_same
@@ -151,6 +151,54 @@ def test_truncated_response_fails_the_run(spark, scratch_dir):
         read_landed(spark, f"{scratch_dir}/landing", scratch_dir).collect()
 
 
+@pytest.fixture()
+def small_splits(spark):
+    """Splits of 4 KB, so that small files are shared by several tasks."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for k in before:
+        spark.conf.set(k, "4096")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def _compact(body):
+    return json.dumps(body, separators=(",", ":"), ensure_ascii=False)
+
+
+def test_a_large_response_is_shared_by_several_tasks(spark, scratch_dir, small_splits):
+    # Made-up responses. Texts hold what looks like the border of a feature.
+    features = [_feature(f"K{n}", CollisionDetail='é {"type":"Feature"},\n' * (n % 5)) for n in range(300)]
+    _land(scratch_dir, "page_000.geojson", _compact({"type": "FeatureCollection", "features": features}))
+    _land(scratch_dir, "page_001.geojson", _compact({"type": "FeatureCollection", "features": features[:1], "exceededTransferLimit": True}))
+    _land(scratch_dir, "page_002.geojson", _compact({"type": "FeatureCollection", "features": []}))
+    _land(scratch_dir, "page_003.geojson", _compact({"error": {"code": 500, "message": "busy"}}))
+    _land(scratch_dir, "page_004.geojson", {"type": "FeatureCollection", "features": features[:40]})  # with blanks
+    got = read_large_responses(spark, f"{scratch_dir}/landing", scratch_dir)
+    expected = read_landed(spark, f"{scratch_dir}/landing", scratch_dir)
+    assert got.dtypes == expected.dtypes and got.count() == 341
+    blanks = F.col("geometry").withField("coordinates", F.replace("geometry.coordinates", F.lit(" "), F.lit("")))
+    same_rows(got, expected.withColumn("geometry", blanks))
+    page = spark.read.option("lineSep", '{"type":"Feature"').text(f"{scratch_dir}/landing/20240105T060000Z/page_000.geojson")
+    assert page.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize("kept", ["[", "},", '"K2', "}}"])
+def test_a_truncated_large_response_fails_the_run(spark, scratch_dir, small_splits, kept):
+    text = _compact({"type": "FeatureCollection", "features": [_feature(f"K{n}") for n in range(40)]})
+    _land(scratch_dir, "page_000.geojson", text[: (text.index if kept == "[" else text.rindex)(kept) + len(kept)])
+    with pytest.raises(Exception, match="(?i)malformed|truncated"):
+        read_large_responses(spark, f"{scratch_dir}/landing", scratch_dir).collect()
+
+
+def test_features_that_begin_differently_keep_their_positions(spark, scratch_dir, small_splits):
+    others = [{"id": 8, **_feature("B")}, {**_feature("C"), "type": None}, None]
+    mixed = [others[n % 7] if n % 7 < 3 else _feature(f"K{n}") for n in range(200)]
+    for n, features in enumerate([mixed, mixed[3:], mixed[:4], others]):
+        _land(scratch_dir, f"page_{n}.geojson", _compact({"type": "FeatureCollection", "features": features}))
+    same_rows(read_large_responses(spark, f"{scratch_dir}/landing", scratch_dir), read_landed(spark, f"{scratch_dir}/landing", scratch_dir))
+
+
 def test_daily_run_counts_keyed_features_and_skips_empty_pulls(spark, scratch_dir):
     table_path = f"{scratch_dir}/events"
     _land(scratch_dir, "page_000_00.geojson", {"type": "FeatureCollection", "features": []})
