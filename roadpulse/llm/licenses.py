@@ -27,7 +27,13 @@ NOTICES = {
     "MIT": [
         "Released under the MIT License.",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software',
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
     ],
+    "MIT-0": [
+        'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so.',
+    ],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
@@ -36,7 +42,20 @@ NOTICES = {
         "This work is licensed under the GNU General Public License, version 2.",
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
     ],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "LGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    # The opening is common to both licences with two and with three clauses; only the latter has the second notice.
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSD-3-Clause": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -44,13 +63,18 @@ NOTICES = {
     "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
 }
+# The short form that source files carry.
+for _name, _texts in NOTICES.items():
+    if _name != "BSD":
+        _texts.append(f"SPDX-License-Identifier: {_name}")
+NOTICES["BSD-2-Clause"] = ["SPDX-License-Identifier: BSD-2-Clause"]
 #: Every notice has one of these.
-CUES = r"(?i)licen[cs]e|copyright|permission|permitted|redistribut|free software|apache\.org"
+CUES = r"(?i)licen[cs]e|copyright|permission|permitted|redistribut|free software|unencumbered|apache\.org"
 #: Share of its size that a copy of a notice must lose, and of the notice's words that it must have.
 LEAST_SAVING = 0.3
 LEAST_WORDS = 0.8
 #: Words that tell licences apart: a notice that differs in one of them is another licence.
-_TELLING = re.compile(r"\d|^(by|nc|sa|nd|mit|bsd|gnu|apache|mozilla|lesser|affero|noncommercial|sharealike|noderivatives)$")
+_TELLING = re.compile(r"\d|^(by|nc|sa|nd|mit|bsd|gnu|apache|mozilla|gpl|lgpl|agpl|mpl|epl|isc|unlicense|lesser|affero|eclipse|subject|noncommercial|sharealike|noderivatives)$")
 _WORD = re.compile(r"[A-Za-z]+|\d+(?:\.\d+)*")
 
 
@@ -78,10 +102,14 @@ def blocks(text: str, cue: re.Pattern[str], reach: int) -> Iterator[tuple[int, i
 def _copies(notice: list[str], words: list[str | None]) -> Iterator[tuple[int, int, list[str], list[str]]]:
     """Each copy of a notice among `words`: first word, end, words missing and words put in between."""
     left, spare = list(words), int((1 - LEAST_WORDS) * len(notice))
-    while True:
-        m = SequenceMatcher(None, notice, left, autojunk=False).find_longest_match()
+    # Searched in overlapping stretches, so that the work grows with the text and not with its square.
+    at, step = 0, 4 * len(notice)
+    while at < len(left):
+        m = SequenceMatcher(None, notice, left[at : at + step + len(notice)], autojunk=False).find_longest_match()
         if m.size < max(2, len(notice) // 5):
-            return
+            at += step
+            continue
+        m = m._replace(b=m.b + at)
         low = max(m.b - m.a - spare, 0)
         near = left[low : m.b - m.a + len(notice) + spare]
         pairs = [p for p in SequenceMatcher(None, notice, near, autojunk=False).get_matching_blocks() if p.size]

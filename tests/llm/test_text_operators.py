@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadpulse.llm.licenses import scan_licences
+from roadpulse.llm.licenses import NOTICES, scan_licences
 from roadpulse.llm.near_duplicates import near_duplicate_groups
 from roadpulse.llm.nearest import nearest_neighbours
 from roadpulse.llm.packing import pack_documents
@@ -225,7 +225,33 @@ furnished to do so, subject to the following conditions:'''
     rows = [(1, f"MIT License\n\nCopyright (c) 2020 Somebody\n\n{mit}"), (2, narrow), (3, f"{mit}\n\n{mit}\nLicensed under CC BY 4.0.\nLicensed under CC BY 4.0.")]
     got = scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line, r.licence) for r in got) == [(1, 4, "MIT"), (2, 0, "MIT"), (3, 0, "MIT"), (3, 7, "MIT"), (3, 13, "CC-BY-4.0"), (3, 14, "CC-BY-4.0")]
-    assert next(r.block for r in got if r.doc_id == 1) == "\n".join(mit.split("\n")[:5])
+    assert next(r.block for r in got if r.doc_id == 1) == mit
+
+
+def test_every_known_notice_is_found_under_its_own_name(spark):
+    known = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    df = spark.createDataFrame([(n, f"Some words.\n{text}\nOther words follow.") for n, (_, text) in enumerate(known)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.licence) for r in scan_licences(df).collect()) == [(n, name) for n, (name, _) in enumerate(known)]
+
+
+def test_bsd_licence_is_named_after_its_clauses(spark):
+    two = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.
+2. Redistributions in binary form must reproduce the above copyright notice."""
+    three = """3. Neither the name of the copyright holder nor the names of its contributors
+may be used to endorse or promote products derived from this software without
+specific prior written permission."""
+    df = spark.createDataFrame([(1, two), (2, f"{two}\n{three}")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.licence) for r in scan_licences(df).collect()) == [(1, "BSD"), (2, "BSD"), (2, "BSD-3-Clause")]
+
+
+def test_notices_in_a_very_long_text_full_of_their_words(spark):
+    words = "license copyright permission to use the software is granted and redistribute under terms of this version free".split()
+    filler = " ".join(random.Random(1).choices(words, k=100_000))
+    text = "\n".join([filler, "Released under the MIT License.", filler, "SPDX-License-Identifier: ISC"])
+    df = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    assert sorted((r.line, r.licence) for r in scan_licences(df).collect()) == [(1, "MIT"), (1, "MIT"), (3, "ISC"), (3, "ISC")]
 
 
 def test_gpl_headers_are_told_apart_by_version(spark):
