@@ -199,6 +199,18 @@ def test_features_that_begin_differently_keep_their_positions(spark, scratch_dir
     same_rows(read_large_responses(spark, f"{scratch_dir}/landing", scratch_dir), read_landed(spark, f"{scratch_dir}/landing", scratch_dir))
 
 
+def test_positions_need_no_shuffle_of_features(spark, scratch_dir, small_splits, monkeypatch):
+    # Made-up responses in which every seventh feature lacks its type.
+    features = [{**_feature(f"K{n}"), "type": None if n % 7 == 3 else "Feature"} for n in range(300)]
+    _land(scratch_dir, "page_000.geojson", _compact({"type": "FeatureCollection", "features": features}))
+    expected = read_landed(spark, f"{scratch_dir}/landing", scratch_dir)
+    got = read_large_responses(spark, f"{scratch_dir}/landing", scratch_dir)
+    same_rows(got, expected)
+    assert "Exchange hashpartitioning" not in got._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr("roadpulse.sources.geojson.OTHER_PIECES", 1)
+    same_rows(read_large_responses(spark, f"{scratch_dir}/landing", scratch_dir), expected)
+
+
 def test_daily_run_counts_keyed_features_and_skips_empty_pulls(spark, scratch_dir):
     table_path = f"{scratch_dir}/events"
     _land(scratch_dir, "page_000_00.geojson", {"type": "FeatureCollection", "features": []})
