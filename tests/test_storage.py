@@ -211,6 +211,28 @@ def test_positions_need_no_shuffle_of_features(spark, scratch_dir, small_splits,
     same_rows(read_large_responses(spark, f"{scratch_dir}/landing", scratch_dir), expected)
 
 
+def test_streams_share_a_large_response_among_tasks(spark, scratch_dir, small_splits):
+    from roadpulse.operators.feed_audit import feature_quarantine
+    from roadpulse.streaming.ingest import landed_stream, start_feed_stream, start_quarantine_stream
+
+    # Made-up responses in which some features have no key or no date.
+    for page in range(2):
+        features = [_feature(f"K{n}" if n % 9 else None, occ_date="2024-01-03" if n % 5 else "no date") for n in range(page, 300)]
+        _land(scratch_dir, f"page_00{page}.geojson", _compact({"type": "FeatureCollection", "features": features}))
+        start_feed_stream(spark, f"{scratch_dir}/landing", scratch_dir, f"{scratch_dir}/events", f"{scratch_dir}/cp").awaitTermination()
+        start_quarantine_stream(spark, f"{scratch_dir}/landing", scratch_dir, f"{scratch_dir}/bad", f"{scratch_dir}/cp-bad").awaitTermination()
+    landed = read_landed(spark, f"{scratch_dir}/landing", scratch_dir)
+    same_rows(spark.read.parquet(f"{scratch_dir}/bad"), feature_quarantine(landed))
+    assert VersionedTable(spark, f"{scratch_dir}/events").read().count() == 266
+    tasks = []
+    stream = landed_stream(spark, f"{scratch_dir}/landing").writeStream.foreachBatch(lambda text, _: tasks.append(text.rdd.getNumPartitions()))
+    stream.option("checkpointLocation", f"{scratch_dir}/cp-tasks").trigger(availableNow=True).start().awaitTermination()
+    assert tasks[0] > 5
+    os.makedirs(f"{scratch_dir}/sink/_spark_metadata")
+    with pytest.raises(ValueError, match="new folder"):
+        start_quarantine_stream(spark, f"{scratch_dir}/landing", scratch_dir, f"{scratch_dir}/sink", f"{scratch_dir}/cp-sink")
+
+
 def test_daily_run_counts_keyed_features_and_skips_empty_pulls(spark, scratch_dir):
     table_path = f"{scratch_dir}/events"
     _land(scratch_dir, "page_000_00.geojson", {"type": "FeatureCollection", "features": []})
