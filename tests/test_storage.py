@@ -233,6 +233,24 @@ def test_streams_share_a_large_response_among_tasks(spark, scratch_dir, small_sp
         start_quarantine_stream(spark, f"{scratch_dir}/landing", scratch_dir, f"{scratch_dir}/sink", f"{scratch_dir}/cp-sink")
 
 
+def test_stream_looks_up_many_landed_files_in_few_tasks(spark, scratch_dir):
+    from roadpulse.streaming.ingest import landed_stream
+
+    most = 4 * spark.sparkContext.defaultParallelism
+    os.makedirs(f"{scratch_dir}/landing")
+    for n in range(most + 40):
+        with open(f"{scratch_dir}/landing/{n:04}.geojson", "w") as file:
+            file.write('{"type":"FeatureCollection","features":[]}')
+    seen = []
+    writer = landed_stream(spark, f"{scratch_dir}/landing").writeStream.foreachBatch(lambda text, _: seen.append(text.count()))
+    query = writer.option("checkpointLocation", f"{scratch_dir}/cp").trigger(availableNow=True).start()
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert seen == [most + 40]
+    assert stages and max(stage.numTasks for stage in stages if stage) <= most
+
+
 def test_daily_run_counts_keyed_features_and_skips_empty_pulls(spark, scratch_dir):
     table_path = f"{scratch_dir}/events"
     _land(scratch_dir, "page_000_00.geojson", {"type": "FeatureCollection", "features": []})
